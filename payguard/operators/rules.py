@@ -56,6 +56,29 @@ def risk_level(score: Column) -> Column:
     )
 
 
+def rule_flags(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Add the rule flags, score and level to any rows with the rule inputs.
+
+    Used for rows that already carry an event time, such as silver.
+    """
+    flags = df.select(
+        "*",
+        velocity_flag(cfg).alias("velocity_flag"),
+        high_amount_flag(cfg).alias("high_amount_flag"),
+        card_testing_flag(cfg).alias("card_testing_flag"),
+        geo_flag(cfg).alias("geo_flag"),
+    )
+    amount = F.col("high_amount_flag") | F.col("card_testing_flag")
+    score = F.col("velocity_flag").cast("int") + amount.cast("int") + F.col("geo_flag").cast("int")
+    return flags.select(
+        "*",
+        amount.alias("amount_flag"),
+        (F.col("velocity_flag") | amount | F.col("geo_flag")).alias("is_fraud_suspect"),
+        score.alias("risk_score"),
+        risk_level(score).alias("risk_level"),
+    )
+
+
 def score_transactions(
     parsed: DataFrame,
     cfg: RuleConfig = DEFAULT_RULES,

@@ -74,19 +74,25 @@ def readable_object(text: Column, decoded: Column) -> Column:
     )
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message value into the 17 transaction columns.
 
     Values that are null, empty, not JSON, truncated or not an object give
-    no row; the message envelope is dropped.
+    no row; the message envelope is dropped, except the columns in ``keep``
+    (renamed with a ``message_`` prefix).
     """
     text = F.col("value").cast("string")
     # The one-row inline is a Generate node: filters above it cannot be pushed
     # below it, so each payload is parsed once instead of once per predicate.
-    decoded = F.struct(text.alias("_text"), F.from_json(text, _PARSE_SCHEMA).alias("_t"))
+    decoded = F.struct(
+        text.alias("_text"),
+        F.from_json(text, _PARSE_SCHEMA).alias("_t"),
+        *[F.col(k).alias(f"message_{k}") for k in keep],
+    )
     parsed = raw.select(F.inline(F.array(decoded)))
     return parsed.filter(readable_object(F.col("_text"), F.col("_t"))).select(
-        *[F.col(f"_t.{name}").alias(name) for name in TRANSACTION_COLUMNS]
+        *[F.col(f"_t.{name}").alias(name) for name in TRANSACTION_COLUMNS],
+        *[F.col(f"message_{k}") for k in keep],
     )
 
 
