@@ -273,3 +273,26 @@ def quality_reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
         "matched",
         (F.col("source_count") == F.col("target_count")) & (F.col("source_amount") == F.col("target_amount")),
     )
+
+
+def upsert_partitions(spark: SparkSession, table: str, incoming: DataFrame, staging: str | None = None) -> DataFrame:
+    """Upsert ``incoming`` into the date-partitioned table at ``table``.
+
+    Only the affected transaction_date partitions are rewritten (dynamic
+    partition overwrite): the merged rows of those dates are staged first,
+    since a table cannot be overwritten while it is being read. Returns the
+    affected dates.
+    """
+    staging = staging or run_folder(spark, "upsert-staging")
+    existing = spark.read.parquet(table)
+    dates = silver.affected_dates(existing, incoming)
+    touched = existing.join(dates, existing["transaction_date"].eqNullSafe(dates["transaction_date"]), "left_semi")
+    merged = silver.upsert(touched, incoming.select(*existing.columns))
+    merged.repartition("transaction_date").write.partitionBy("transaction_date").parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.read.parquet(staging).write.mode("overwrite").partitionBy("transaction_date").parquet(table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return dates

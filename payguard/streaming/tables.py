@@ -187,3 +187,19 @@ def model_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     )
     _run(query)
     return spark.read.parquet(os.path.join(folder, "scored"))
+
+
+def start_hourly_fraud_counts(
+    raw: DataFrame, places: DataFrame, path: str, checkpoint: str, trigger: jobs.Trigger = CAUGHT_UP
+):
+    """Append each closed hour of fraud counts (region from the place grid) to ``path``."""
+    scored = jobs.scored_stream(raw)
+    with_region = silver.reverse_geocode(scored, places)
+    counts = stateful.hourly_fraud_counts(with_region)
+    writer = (
+        counts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return trigger.apply(writer).start()
