@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payguard.catalog import run_folder
 from payguard.functions.time import event_time as parse_event_time
 from payguard.operators import rules
+from payguard.schema import SCORED_COLUMNS
 from payguard.sources import messages
 
 
@@ -92,3 +94,10 @@ def suspect_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_json_encode(spark: SparkSession, root: str) -> DataFrame:
     return messages.encode_keyed_json(parsed(spark, root))
+
+
+def alert_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish scored rows to folders standing in for the two topics; read the messages back."""
+    out = run_folder(spark, "published")
+    messages.write_to_folders(messages.publishable(scored(spark, root), SCORED_COLUMNS), out)
+    return spark.read.parquet(out).select("topic", "key", "value")

@@ -114,3 +114,36 @@ def encode_keyed_json(df: DataFrame, columns: tuple[str, ...] = TRANSACTION_COLU
     value = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
     key = F.when(F.col("account_id").isNotNull(), F.encode(F.col("account_id"), "UTF-8"))
     return df.select(key.cast("binary").alias("key"), F.encode(value, "UTF-8").alias("value"))
+
+
+ALERTS_TOPIC = "fraud-alerts"
+ENRICHED_TOPIC = "enriched-transactions"
+# ISO-8601 UTC text with microseconds.
+JSON_TIME_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
+
+def publishable(scored: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Scored rows as (topic, key, value): every row to the enriched topic, suspects also to alerts."""
+    value = F.encode(F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_TIME_OPTIONS), "UTF-8")
+    key = F.when(F.col("account_id").isNotNull(), F.encode(F.col("account_id"), "UTF-8")).cast("binary")
+    topics = F.when(
+        F.col("is_fraud_suspect"), F.array(F.lit(ENRICHED_TOPIC), F.lit(ALERTS_TOPIC))
+    ).otherwise(F.array(F.lit(ENRICHED_TOPIC)))
+    return scored.select(F.explode(topics).alias("topic"), key.alias("key"), value.alias("value"))
+
+
+def write_to_kafka(messages_df: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:
+    """Publish (topic, key, value) rows; delivery is at least once."""
+    writer = messages_df.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
+def write_to_folders(messages_df: DataFrame, path: str) -> None:
+    """Folders standing in for topics: one sub-folder per topic."""
+    messages_df.write.partitionBy("topic").mode("errorifexists").parquet(path)
