@@ -275,18 +275,23 @@ def quality_reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def upsert_partitions(spark: SparkSession, table: str, incoming: DataFrame, staging: str | None = None) -> DataFrame:
+def upsert_partitions(spark: SparkSession, table: str, incoming: DataFrame, staging: str | None = None) -> list:
     """Upsert ``incoming`` into the date-partitioned table at ``table``.
 
-    Only the affected transaction_date partitions are rewritten (dynamic
-    partition overwrite): the merged rows of those dates are staged first,
-    since a table cannot be overwritten while it is being read. Returns the
-    affected dates.
+    Only the affected transaction_date partitions are read and rewritten
+    (dynamic partition overwrite). The affected dates, at most one per
+    calendar day, are gathered first so the read prunes every other
+    partition; the merged rows are staged because a table cannot be
+    overwritten while it is being read. Returns the affected dates.
     """
     staging = staging or run_folder(spark, "upsert-staging")
     existing = spark.read.parquet(table)
-    dates = silver.affected_dates(existing, incoming)
-    touched = existing.join(dates, existing["transaction_date"].eqNullSafe(dates["transaction_date"]), "left_semi")
+    dates = [r[0] for r in silver.affected_dates(existing, incoming).collect()]
+    known = [d for d in dates if d is not None]
+    in_dates = F.col("transaction_date").isin(known) if known else F.lit(False)
+    if None in dates:
+        in_dates = in_dates | F.col("transaction_date").isNull()
+    touched = existing.filter(in_dates)
     merged = silver.upsert(touched, incoming.select(*existing.columns))
     merged.repartition("transaction_date").write.partitionBy("transaction_date").parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
