@@ -55,7 +55,7 @@ EVENT_TIME_EXPR = (
 SCORED = f"""
 WITH p AS ({PARSED}),
 f AS (
-  SELECT *, {EVENT_TIME_EXPR} AS event_time,
+  SELECT *, {EVENT_TIME_EXPR} AS event_time, 1 AS txn_count_5min,
     coalesce(channel = 'ATM' AND amount > 40000, false) OR coalesce(amount < 1, false) AS velocity_flag,
     coalesce(amount > CASE transaction_type WHEN 'PURCHASE' THEN 100000 WHEN 'WITHDRAWAL' THEN 50000
         WHEN 'TRANSFER' THEN 300000 WHEN 'PAYMENT' THEN 80000 WHEN 'REFUND' THEN 30000 END, false) AS high_amount_flag,
