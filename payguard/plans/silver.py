@@ -126,6 +126,11 @@ def erase_accounts_job(spark: SparkSession, root: str, out: str | None = None) -
     )
 
 
+def erasure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the full erasure job and return the rows erased per request."""
+    return erase_accounts_job(spark, root)
+
+
 def cdc_ingest(spark: SparkSession, root: str) -> DataFrame:
     current = changes.current_transactions(read_table(spark, root, "txn_changes"))
     return current.select(
