@@ -24,10 +24,12 @@ def write_partitioned_bronze(df: DataFrame, path: str) -> None:
     """Write rows partitioned by year/month/day of their UTC event date.
 
     Rows are clustered by date before the write so each task writes few
-    folders; null dates go to the default partition and are kept.
+    folders; the rebalance hint lets adaptive execution split a date that
+    holds a large share of the rows over several tasks. Null dates go to the
+    default partition and are kept.
     """
     parts = with_date_parts(df)
-    parts.repartition(*PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).mode(
+    parts.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).mode(
         "errorifexists"
     ).parquet(path)
 

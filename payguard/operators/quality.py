@@ -237,7 +237,7 @@ def exact_percentiles(
             lo.alias("_lo"),
             hi.alias("_hi"),
         )
-        tagged = df.join(b, F.col(group) == F.col("_g"))
+        tagged = df.join(small_side(b), F.col(group) == F.col("_g"))
         below = tagged.groupBy("_g").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
         inside = tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
         ranked = inside.join(below, "_g").select(

@@ -205,7 +205,7 @@ def build_silver(spark: SparkSession, root: str, out: str, block_on_failure: boo
     unique = silver.latest_per_id(valid, rank)
     geo = silver.reverse_geocode(unique, read_table(spark, root, "places"))
     enriched = silver.merchant_lookup(geo, read_table(spark, root, "merchants"))
-    enriched.repartition("transaction_date").write.partitionBy("transaction_date").parquet(paths["silver"])
+    enriched.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(paths["silver"])
     return paths
 
 
@@ -298,7 +298,7 @@ def upsert_partitions(spark: SparkSession, table: str, incoming: DataFrame, stag
         in_dates = in_dates | F.col("transaction_date").isNull()
     touched = existing.filter(in_dates)
     merged = silver.upsert(touched, incoming.select(*existing.columns))
-    merged.repartition("transaction_date").write.partitionBy("transaction_date").parquet(staging)
+    merged.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -92,7 +92,7 @@ def test_lateness_report(spark):
     df = spark.createDataFrame(
         rows, "transaction_id string, event_time timestamp, message_timestamp timestamp, message_partition int, message_offset long"
     )
-    got = stateful.lateness_report(df, bucket_seconds=60).collect()
+    got = stateful.lateness_report(df, partitions=3).collect()
     by = {}
     for r in got:
         by.setdefault(r.transaction_id, []).append(r)
