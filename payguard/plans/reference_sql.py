@@ -403,3 +403,51 @@ SELECT e.partition, e."offset", e.transaction_id, e.event_time, r.max_seen,
   coalesce(lateness_seconds > 600, false) AS is_late
 FROM e JOIN r USING (arrived, partition, "offset")
 """
+
+
+def _wrong_number(c: str) -> str:
+    path = f"'$.{c}'"
+    return (
+        f"(json_type(j, {path}) IS NOT NULL AND json_type(j, {path}) NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL') "
+        f"AND NOT (json_type(j, {path}) = 'VARCHAR' AND json_extract_string(j, {path}) = 'NaN'))"
+    )
+
+
+def _missing(c: str) -> str:
+    path = f"'$.{c}'"
+    return f"(json_type(j, {path}) IS NULL OR json_type(j, {path}) = 'NULL')"
+
+
+DQ_SCHEMA = f"""
+WITH m AS (
+  SELECT CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM txn_messages
+), f AS (
+  SELECT coalesce(json_type(j) = 'OBJECT', false) AS ok,
+    {" OR ".join(_wrong_number(c) for c in DOUBLE_COLUMNS)} AS wrong,
+    {" OR ".join(_missing(c) for c in TRANSACTION_COLUMNS)} AS missing
+  FROM m
+), v AS (
+  SELECT count_if(NOT ok) AS unreadable, count_if(ok AND wrong) AS wrong_type, count_if(ok AND missing) AS missing_required FROM f
+)
+SELECT 'unreadable' AS "check", unreadable::DOUBLE AS observed, 0.0::DOUBLE AS threshold, unreadable = 0 AS passed FROM v
+UNION ALL SELECT 'wrong_type', wrong_type::DOUBLE, 0.0::DOUBLE, wrong_type = 0 FROM v
+UNION ALL SELECT 'missing_required', missing_required::DOUBLE, 0.0::DOUBLE, missing_required = 0 FROM v
+"""
+
+DATA_FRESHNESS = f"""
+WITH m AS (
+  SELECT partition, timestamp AT TIME ZONE 'UTC' AS arrived,
+    CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM txn_messages
+), p AS (
+  SELECT partition, arrived, {_text_field("transaction_id")}, {_text_field("timestamp")} FROM m WHERE json_type(j) = 'OBJECT'
+), e AS (
+  SELECT partition, max({EVENT_TIME_EXPR}) AS newest_event_time FROM p
+  WHERE transaction_id IS NOT NULL AND arrived <= TIMESTAMP '2026-01-01 00:00:00' GROUP BY ALL
+), a AS (
+  SELECT partition, max(CASE WHEN arrived <= TIMESTAMP '2026-01-01 00:00:00' THEN arrived END) AS newest_arrival FROM m GROUP BY ALL
+)
+SELECT a.partition, a.newest_arrival, e.newest_event_time,
+  (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(a.newest_arrival)) / 1e6 AS age_seconds,
+  coalesce(age_seconds > 300, true) AS stale
+FROM a LEFT JOIN e USING (partition)
+"""
