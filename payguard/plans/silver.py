@@ -186,17 +186,30 @@ def bronze_checks(spark: SparkSession, root: str) -> DataFrame:
 def build_silver(spark: SparkSession, root: str, out: str, block_on_failure: bool = True) -> dict[str, str]:
     """Cleanse, gate, deduplicate and enrich parsed transactions into silver.
 
-    Writes, under ``out``: the bronze-to-silver report, the quarantine table
+    Messages are decoded once into a bronze Parquet table; the checks, the
+    gate and silver then read that table. Writes, under ``out``: bronze,
+    the bronze-to-silver report, the gate result, the quarantine table
     (rows failing a check, with the failed check names), the pass-rate
     report, and silver partitioned by transaction_date. Returns their paths.
     """
-    paths = {name: os.path.join(out, name) for name in ("report", "gated", "quarantine", "pass_rate", "silver")}
-    bronze_checks(spark, root).write.parquet(paths["report"])
+    names = ("bronze", "report", "gated", "quarantine", "pass_rate", "silver")
+    paths = {name: os.path.join(out, name) for name in names}
+    raw = messages.read_messages(spark, root)
+    parsed(spark, root).write.parquet(paths["bronze"])
+    bronze = spark.read.parquet(paths["bronze"])
+    report = (
+        quality.schema_checks(raw)
+        .unionByName(quality.null_rate_checks(bronze))
+        .unionByName(quality.unique_check(bronze).select(*quality.CHECK_COLUMNS))
+    )
+    quality.checkpoint(report).write.parquet(paths["report"])
     report = spark.read.parquet(paths["report"])
     if block_on_failure and report.filter((F.col("check") == "checkpoint") & ~F.col("passed")).limit(1).count():
         raise DataQualityError(f"bronze-to-silver checks failed; see {paths['report']}")
     # The gate result is written once and read back for both branches.
-    silver_gate(spark, root).write.parquet(paths["gated"])
+    quality.quarantine_gate(
+        silver.cleanse(bronze), read_table(spark, root, "accounts"), read_table(spark, root, "currency_codes")
+    ).write.parquet(paths["gated"])
     gated = spark.read.parquet(paths["gated"])
     gated.filter(~F.col("is_valid")).write.parquet(paths["quarantine"])
     quality.pass_rate(gated).write.parquet(paths["pass_rate"])
