@@ -217,8 +217,9 @@ def exact_percentiles(
     """Nearest-rank percentiles per group: the smallest v with at least p of values <= v.
 
     No group is sorted whole: an approximate pass brackets each target rank
-    within about 4/accuracy of the group's rows, rows below the bracket are
-    only counted, and the few rows inside it are ranked exactly.
+    within about 4/accuracy of the group's rows; then one pass counts the
+    rows below each bracket and lifts out the few rows inside the brackets,
+    which alone are ranked.
     """
     slack = 2.0 / accuracy
     probes = []
@@ -228,31 +229,43 @@ def exact_percentiles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, probes, accuracy).alias("_q"),
     )
-    out = bounds
-    for i, p in enumerate(percents):
-        lo, hi = F.col("_q")[2 * i], F.col("_q")[2 * i + 1]
-        b = bounds.select(
-            F.col(group).alias("_g"),
-            F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("long").alias("_k"),
-            lo.alias("_lo"),
-            hi.alias("_hi"),
-        )
-        tagged = df.join(small_side(b), F.col(group) == F.col("_g"))
-        below = tagged.groupBy("_g").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-        inside = tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        ranked = inside.join(below, "_g").select(
-            "_g",
-            F.col(value),
-            (F.col("_k") - F.col("_below")).alias("_want"),
-            F.row_number().over(
-                Window.partitionBy("_g").orderBy(F.col(value))
-            ).alias("_r"),
-        )
-        picked = ranked.filter(F.col("_r") == F.col("_want")).select(
-            F.col("_g").alias(group), F.col(value).alias(f"p{int(round(p * 100))}")
-        )
-        out = out.join(picked, group, "left")
-    return out.drop("_q")
+    brackets = bounds.select(
+        F.col(group).alias("_g"),
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("i"),
+                    F.col("_q")[2 * i].alias("lo"),
+                    F.col("_q")[2 * i + 1].alias("hi"),
+                    F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("long").alias("k"),
+                )
+                for i, p in enumerate(percents)
+            ]
+        ).alias("_b"),
+    )
+    tagged = df.join(small_side(brackets), F.col(group) == F.col("_g"))
+    v = F.col(value)
+    below = tagged.groupBy("_g").agg(
+        *[F.count_if(v < F.col("_b")[i]["lo"]).alias(f"_below{i}") for i in range(len(percents))]
+    )
+    inside = tagged.select(
+        "_g", v.alias("_v"), F.explode(F.filter("_b", lambda b: (v >= b["lo"]) & (v <= b["hi"]))).alias("_br")
+    )
+    rank = Window.partitionBy("_g", F.col("_br.i")).orderBy("_v")
+    ranked = inside.join(below, "_g").select(
+        "_g",
+        F.col("_br.i").alias("_i"),
+        "_v",
+        (
+            F.col("_br.k")
+            - F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(percents))]), F.col("_br.i") + 1)
+        ).alias("_want"),
+        F.row_number().over(rank).alias("_r"),
+    )
+    picked = ranked.filter(F.col("_r") == F.col("_want")).groupBy(F.col("_g").alias(group)).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(f"p{int(round(p * 100))}") for i, p in enumerate(percents)]
+    )
+    return bounds.drop("_q").join(picked, group, "left")
 
 
 def detection_latency(scored: DataFrame, breach_seconds: float = 5.0, exact: bool = True) -> DataFrame:
