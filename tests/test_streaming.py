@@ -100,3 +100,28 @@ def test_lateness_report(spark):
     assert by["t2"][0].lateness_seconds == 1800.0 and by["t2"][0].is_late
     assert [r.lateness_seconds for r in by["t3"]] == [300.0, 300.0]
     assert by["t4"][0].max_seen == base + dt.timedelta(minutes=30) and not by["t4"][0].is_late
+
+
+def test_stateful_history_with_trimmed_state_equals_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(folder, "landing")
+    # Rows an hour or more apart, in time order across files, so each batch
+    # finds the earlier batches' rows reduced to times and amounts.
+    parts = [_rows(6, 6 * k, "C", 3600) + _rows(3, 3 * k, "D", 7000) for k in range(4)]
+    for i, part in enumerate(parts):
+        _landing_rows(spark, part, i * 1000).coalesce(1).write.mode("append").parquet(landing)
+    raw = messages.read_message_stream(spark, StreamConfig(max_files_per_trigger=1), folder=landing)
+    rows = jobs.parsed_stream(raw).withColumn("event_time", F.col("timestamp").cast("timestamp"))
+    out = os.path.join(folder, "out")
+    q = (
+        stateful.stateful_history(rows).writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", os.path.join(folder, "chk")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = history.history_features(txn_frame(spark, [r for p in parts for r in p]))
+    cols = ["transaction_id", "txn_count_window", "distance_km", "seconds_since_prev", "hist_count", "hist_mean", "zscore"]
+    rounded = [F.round(c, 6).alias(c) if c in ("distance_km", "seconds_since_prev", "zscore", "hist_mean") else F.col(c) for c in cols]
+    a, b = streamed.select(*rounded), batch.select(*rounded)
+    assert streamed.count() == batch.count() == sum(len(p) for p in parts)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
