@@ -28,6 +28,13 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def record_late_rows(spark: SparkSession, query, name: str, folder: str) -> None:
+    """Keep the number of rows a stateful query dropped as late beside its output."""
+    spark.createDataFrame(
+        [(name, stateful.dropped_as_late(query))], "query string, rows_dropped_late long"
+    ).write.mode("overwrite").parquet(os.path.join(folder, "late_rows"))
+
+
 def fraud_detection(spark: SparkSession, root: str, folder: str | None = None) -> jobs.StreamPaths:
     """Run the whole job (bronze, alerts, console) until caught up; return its table paths."""
     paths = jobs.StreamPaths.under(folder or run_folder(spark, "fraud-stream"))
@@ -129,6 +136,7 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     _run(query)
+    record_late_rows(spark, query, "stream_dedup", folder)
     return spark.read.parquet(os.path.join(folder, "out"))
 
 
@@ -151,6 +159,7 @@ def stateful_rules(spark: SparkSession, raw: DataFrame, folder: str) -> str:
         .start()
     )
     _run(query)
+    record_late_rows(spark, query, "stateful_history", folder)
     return out
 
 

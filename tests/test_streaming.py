@@ -125,3 +125,26 @@ def test_stateful_history_with_trimmed_state_equals_batch(spark):
     a, b = streamed.select(*rounded), batch.select(*rounded)
     assert streamed.count() == batch.count() == sum(len(p) for p in parts)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_late_rows_are_dropped_and_counted(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(folder, "landing")
+    on_time = _rows(5, 100, "E", 60)
+    more = _rows(2, 105, "E", 60)
+    # Half an hour behind the newest rows seen; Spark judges lateness against
+    # the watermark of the batch before, so it arrives in the third file.
+    late = _rows(1, 60, "E", 60)
+    for i, part in enumerate((on_time, more, late)):
+        _landing_rows(spark, part, i * 1000).coalesce(1).write.mode("append").parquet(landing)
+    raw = messages.read_message_stream(spark, StreamConfig(max_files_per_trigger=1), folder=landing)
+    rows = jobs.parsed_stream(raw).withColumn("event_time", F.col("timestamp").cast("timestamp"))
+    out = os.path.join(folder, "out")
+    q = (
+        stateful.stateful_history(rows).writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", os.path.join(folder, "chk")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = {r.transaction_id for r in spark.read.parquet(out).collect()}
+    assert got == {r["transaction_id"] for r in on_time + more}
+    assert stateful.dropped_as_late(q) == 1
