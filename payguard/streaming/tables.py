@@ -83,7 +83,13 @@ def microbatch_append(spark: SparkSession, root: str) -> DataFrame:
     raw = jobs.message_stream_from_tables(spark, root)
     _run(jobs.start_microbatch_scoring(raw, os.path.join(folder, "out"), os.path.join(folder, "chk"), CAUGHT_UP))
     return spark.read.parquet(os.path.join(folder, "out")).select(
-        "batch_id", "transaction_id", "event_time", "is_fraud_suspect", "risk_score", "risk_level", "processed_at"
+        F.col("batch_id").cast("long").alias("batch_id"),
+        "transaction_id",
+        "event_time",
+        "is_fraud_suspect",
+        "risk_score",
+        "risk_level",
+        "processed_at",
     )
 
 
@@ -92,7 +98,8 @@ def console_preview(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "console")
     raw = jobs.message_stream_from_tables(spark, root)
     _run(jobs.start_console_preview(raw, os.path.join(folder, "shown"), os.path.join(folder, "chk"), CAUGHT_UP))
-    return spark.read.parquet(os.path.join(folder, "shown"))
+    shown = spark.read.parquet(os.path.join(folder, "shown"))
+    return shown.select(F.col("batch_id").cast("long").alias("batch_id"), *SCORED_COLUMNS)
 
 
 def merchant_lookup_stream(spark: SparkSession, root: str) -> DataFrame:
