@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.catalog import read_table, run_folder
+from payguard.catalog import read_table, run_folder, small_side
 from payguard.functions.money import money_sum
 from payguard.functions.time import event_time as parse_event_time
 from payguard.operators import layout, quality, silver
@@ -105,15 +105,20 @@ def erase_accounts_job(spark: SparkSession, root: str, out: str | None = None) -
     labels = read_table(spark, root, "fraud_labels")
     silver.erase_accounts(labels, requests).write.parquet(os.path.join(out, "fraud_labels"))
     erased_txn_ids = txns.join(
-        silver.erasure_ids(requests), "account_id", "left_semi"
+        small_side(silver.erasure_ids(requests)), "account_id", "left_semi"
     ).select("transaction_id").distinct()
     predictions = read_table(spark, root, "model_predictions")
     predictions.join(erased_txn_ids, "transaction_id", "left_anti").write.parquet(
         os.path.join(out, "model_predictions")
     )
     normalized = requests.select("request_id", F.upper(F.trim("account_id")).alias("account_id"))
-    counts = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions_erased"))
-    label_counts = labels.groupBy("account_id").agg(F.count(F.lit(1)).alias("labels_erased"))
+    ids = small_side(silver.erasure_ids(requests))
+    counts = txns.join(ids, "account_id", "left_semi").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("transactions_erased")
+    )
+    label_counts = labels.join(ids, "account_id", "left_semi").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("labels_erased")
+    )
     return (
         normalized.join(counts, "account_id", "left")
         .join(label_counts, "account_id", "left")
