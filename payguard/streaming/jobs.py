@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payguard.operators import rules
-from payguard.schema import SCORED_COLUMNS
+from payguard.schema import SCORED_COLUMNS, TRANSACTION_SCHEMA
 from payguard.sources import messages
 
 
@@ -129,12 +129,27 @@ def start_fraud_detection(
     paths: StreamPaths,
     trigger: Trigger = Trigger(),
     console: bool = True,
+    chain_from_bronze: bool = False,
 ) -> FraudStream:
-    """Start the whole job: bronze, alerts and (optionally) the console preview."""
+    """Start the whole job: bronze, alerts and (optionally) the console preview.
+
+    By default every sink reads the source itself. With
+    ``chain_from_bronze`` only bronze reads the topic; alerts and console
+    stream the committed bronze files instead, so the broker is read once,
+    at the cost of one trigger of extra latency. For a run-until-caught-up
+    backfill, bronze finishes before the chained sinks start.
+    """
+    spark = raw.sparkSession
     parsed = parsed_stream(raw)
-    scored = rules.score_transactions(parsed)
-    job = FraudStream(raw.sparkSession)
+    job = FraudStream(spark)
     job.queries.append(start_bronze(parsed, paths.bronze, os.path.join(paths.checkpoints, "bronze"), trigger))
+    if chain_from_bronze:
+        if trigger.available_now:
+            job.await_all()
+        source = spark.readStream.schema(TRANSACTION_SCHEMA).parquet(paths.bronze)
+    else:
+        source = parsed
+    scored = rules.score_transactions(source)
     job.queries.append(start_alerts(scored, paths.alerts, os.path.join(paths.checkpoints, "fraud_alerts"), trigger))
     if console:
         job.queries.append(start_console(scored, os.path.join(paths.checkpoints, "console"), trigger))

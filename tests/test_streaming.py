@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from payguard.config import StreamConfig
@@ -31,7 +32,8 @@ def _rows(n, start, account="A", step=60):
     ]
 
 
-def test_stream_restart_equals_batch(spark):
+@pytest.mark.parametrize("chained", [False, True])
+def test_stream_restart_equals_batch(spark, chained):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
     paths = jobs.StreamPaths.under(folder)
@@ -46,7 +48,7 @@ def test_stream_restart_equals_batch(spark):
             )
         batch.coalesce(1).write.mode("append").parquet(landing)
         raw = messages.read_message_stream(spark, StreamConfig(max_files_per_trigger=1), folder=landing)
-        jobs.start_fraud_detection(raw, paths, trigger, console=False).await_all()
+        jobs.start_fraud_detection(raw, paths, trigger, console=False, chain_from_bronze=chained).await_all()
     bronze = spark.read.parquet(paths.bronze)
     expected = txn_frame(spark, first + second + second[:1])
     assert bronze.exceptAll(expected).count() == 0 and expected.exceptAll(bronze).count() == 0
