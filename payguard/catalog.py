@@ -31,10 +31,12 @@ TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 

@@ -21,6 +21,7 @@ def event_time(text: Column) -> Column:
 
 
 def unix_micros_col(ts: Column) -> Column:
+    """Microseconds since the epoch of an instant."""
     return F.unix_micros(ts)
 
 

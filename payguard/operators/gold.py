@@ -18,6 +18,7 @@ GRAIN_MICROS = {"hour": 3_600_000_000, "day": 86_400_000_000}
 
 
 def window_start(ts: Column, grain: str) -> Column:
+    """Start of the UTC hour or day holding ``ts``."""
     step = GRAIN_MICROS[grain]
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)) * F.lit(step))
 
@@ -89,6 +90,7 @@ def _latest(value: Column) -> Column:
 
 
 def dim_account(scored: DataFrame) -> DataFrame:
+    """One row per account: latest name, first and last seen, row count."""
     return scored.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         _latest(F.col("customer_name")).alias("customer_name"),
         F.min("event_time").alias("first_seen"),
@@ -98,6 +100,7 @@ def dim_account(scored: DataFrame) -> DataFrame:
 
 
 def dim_merchant(scored: DataFrame) -> DataFrame:
+    """One row per merchant name with its latest category."""
     return scored.filter(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(
         _latest(F.col("merchant_category")).alias("merchant_category"),
         F.count(F.lit(1)).cast("long").alias("txn_count"),
@@ -105,10 +108,12 @@ def dim_merchant(scored: DataFrame) -> DataFrame:
 
 
 def dim_risk(spark: SparkSession) -> DataFrame:
+    """The four risk levels by score."""
     return spark.createDataFrame(list(enumerate(RISK_LEVELS)), "risk_score int, risk_level string")
 
 
 def fact_transactions(scored: DataFrame) -> DataFrame:
+    """The fact table: one row per scored transaction."""
     return scored.select(
         "transaction_id",
         "account_id",

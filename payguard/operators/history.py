@@ -50,6 +50,7 @@ HISTORY_OUTPUTS = (
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
+    """Add ``event_time`` parsed from ``timestamp`` unless present."""
     if "event_time" in df.columns:
         return df
     return df.withColumn("event_time", parse_event_time(F.col("timestamp")))

@@ -11,6 +11,7 @@ PARTITION_COLUMNS = ("year", "month", "day")
 
 
 def with_date_parts(df: DataFrame) -> DataFrame:
+    """Add integer year, month and day of the UTC event date."""
     d = utc_date(F.col("event_time"))
     return df.select(
         "*",

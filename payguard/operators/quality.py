@@ -119,10 +119,12 @@ def referential_check(df: DataFrame, accounts: DataFrame, key: str = "account_id
 
 
 def current_codes(currencies: DataFrame) -> DataFrame:
+    """Currency codes not withdrawn."""
     return currencies.filter(F.col("withdrawn_on").isNull()).select(F.col("code").alias("_code")).distinct()
 
 
 def bad_amount(amount: Column) -> Column:
+    """Amount null, NaN or not positive."""
     return F.coalesce(F.isnan(amount) | ~(amount > 0), F.lit(True))
 
 
@@ -143,6 +145,7 @@ def domain_checks(df: DataFrame, currencies: DataFrame) -> DataFrame:
 
 
 def fraud_rate_check(scored: DataFrame, low: float, high: float) -> DataFrame:
+    """Share of suspects checked against ``[low, high]``."""
     agg = scored.agg(F.avg(F.col("is_fraud_suspect").cast("double")).alias("rate"))
     rate = F.coalesce(F.col("rate"), F.lit(0.0))
     return agg.select(
@@ -190,6 +193,7 @@ def quarantine_gate(cleansed: DataFrame, accounts: DataFrame, currencies: DataFr
 
 
 def pass_rate(gated: DataFrame, minimum: float = 0.99) -> DataFrame:
+    """Share of rows passing the gate, flagged below ``minimum``."""
     agg = gated.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_valid").alias("valid"))
     rate = F.when(F.col("rows") > 0, F.col("valid") / F.col("rows")).otherwise(F.lit(1.0))
     return agg.select(
@@ -205,6 +209,7 @@ def _hour(ts: Column) -> Column:
 
 
 def latencies(scored: DataFrame) -> DataFrame:
+    """Detection latency in seconds per row, with its UTC hour of processing."""
     return scored.filter(F.col("event_time").isNotNull() & F.col("processed_at").isNotNull()).select(
         _hour(F.col("processed_at")).alias("hour_start"),
         ((F.unix_micros("processed_at") - F.unix_micros("event_time")) / F.lit(1e6)).alias("latency"),

@@ -40,14 +40,17 @@ def high_amount_flag(cfg: RuleConfig = DEFAULT_RULES) -> Column:
 
 
 def card_testing_flag(cfg: RuleConfig = DEFAULT_RULES) -> Column:
+    """Any amount below the card-testing bound; null and NaN amounts do not fire."""
     return _never_null(F.col("amount") < F.lit(cfg.card_testing_below))
 
 
 def geo_flag(cfg: RuleConfig = DEFAULT_RULES) -> Column:
+    """The country is on the deny list (exact text)."""
     return _never_null(F.col("location_country").isin(*cfg.deny_countries))
 
 
 def risk_level(score: Column) -> Column:
+    """LOW, MEDIUM, HIGH or CRITICAL for scores 0, 1, 2 and 3."""
     return (
         F.when(score == 0, RISK_LEVELS[0])
         .when(score == 1, RISK_LEVELS[1])

@@ -201,6 +201,7 @@ def token(c: Column, salt: str) -> Column:
 
 
 def pii_mask(df: DataFrame, salt: str) -> DataFrame:
+    """Masked name and IP address, salted account and device tokens."""
     return df.select(
         "transaction_id",
         mask_name(F.col("customer_name")).alias("masked_name"),

@@ -20,26 +20,32 @@ FRAUD_RATE_HIGH = 0.2
 
 
 def scored_with_region(spark: SparkSession, root: str) -> DataFrame:
+    """Scored transactions with the region of their nearest place."""
     return silver.reverse_geocode(scored(spark, root), read_table(spark, root, "places"))
 
 
 def fraud_aggregates(spark: SparkSession, root: str, grain: str = "hour") -> DataFrame:
+    """Transaction and suspect counts per UTC hour (or day), region, channel and category."""
     return gold.fraud_aggregates(scored_with_region(spark, root), grain)
 
 
 def fraud_aggregates_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily-grain fraud counts."""
     return fraud_aggregates(spark, root, "day")
 
 
 def customer_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 30-day counts and risk per account and active day."""
     return gold.customer_risk_scores(scored(spark, root))
 
 
 def regulatory_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Exact totals, all and suspect, per UTC day, country and currency."""
     return gold.regulatory_reports(scored(spark, root))
 
 
 def write_star_schema(spark: SparkSession, scored_rows: DataFrame, out: str) -> dict[str, str]:
+    """Write the fact and dimension tables under ``out``."""
     paths = {n: os.path.join(out, n) for n in ("fact_transactions", "dim_account", "dim_merchant", "dim_risk")}
     gold.fact_transactions(scored_rows).write.parquet(paths["fact_transactions"])
     gold.dim_account(scored_rows).write.parquet(paths["dim_account"])
@@ -70,6 +76,7 @@ def scored_silver(silver_rows: DataFrame) -> DataFrame:
 
 
 def silver_to_gold_checks(spark: SparkSession, root: str, silver_rows: DataFrame) -> DataFrame:
+    """Referential and domain checks on silver, with a checkpoint row."""
     report = (
         quality.referential_check(silver_rows, read_table(spark, root, "accounts"))
         .select(*quality.CHECK_COLUMNS)
@@ -101,11 +108,13 @@ def build_gold(spark: SparkSession, root: str, out: str, block_on_failure: bool
 
 
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver and gold, returning the regulatory report."""
     paths = build_gold(spark, root, run_folder(spark, "gold"))
     return spark.read.parquet(paths["report"])
 
 
 def dq_silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The silver-to-gold checkpoint report."""
     paths = silver_jobs.build_silver(spark, root, run_folder(spark, "silver"), block_on_failure=False)
     return silver_to_gold_checks(spark, root, spark.read.parquet(paths["silver"]))
 
@@ -147,6 +156,7 @@ def gold_reconcile_checks(silver_rows: DataFrame, report: DataFrame, low: float,
 
 
 def dq_gold_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Gold totals against silver, and the fraud rate."""
     paths = build_gold(spark, root, run_folder(spark, "gold"), block_on_failure=False)
     return gold_reconcile_checks(
         spark.read.parquet(paths["silver"]), spark.read.parquet(paths["report"]), FRAUD_RATE_LOW, FRAUD_RATE_HIGH
@@ -154,14 +164,17 @@ def dq_gold_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_fraud_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of suspects within the expected range."""
     return quality.fraud_rate_check(scored(spark, root), FRAUD_RATE_LOW, FRAUD_RATE_HIGH)
 
 
 def detection_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly exact p50 and p99 detection latency."""
     return quality.detection_latency(scored(spark, root), exact=True)
 
 
 def detection_latency_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly approximate p50 and p99 detection latency."""
     return quality.detection_latency(scored(spark, root), exact=False)
 
 
@@ -170,6 +183,7 @@ FRESHNESS_AS_OF = "2026-01-01T00:00:00Z"
 
 
 def data_freshness(spark: SparkSession, root: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Newest arrival and event time per message partition at ``as_of``."""
     raw = messages.read_messages(spark, root)
     rows = messages.drop_missing_id(messages.parse_messages(raw, keep=("partition", "timestamp")))
     rows = silver_jobs.with_event_time(rows)

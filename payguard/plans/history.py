@@ -10,6 +10,7 @@ from payguard.plans.rules import parsed
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
+    """All history-rule columns for the parsed transactions."""
     return history.history_features(parsed(spark, root))
 
 
@@ -43,6 +44,7 @@ def amount_zscore(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the history rules each transaction fired."""
     f = features(spark, root)
     return f.select("transaction_id", "account_id", "event_time", history.fraud_flags(f).alias("fraud_flags"))
 

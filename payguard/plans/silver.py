@@ -39,19 +39,23 @@ class DataQualityError(RuntimeError):
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
+    """Add the UTC event time parsed from ``timestamp``."""
     return df.withColumn("event_time", parse_event_time(F.col("timestamp")))
 
 
 def cleanse(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed, upper-cased and dated transactions."""
     return silver.cleanse(parsed(spark, root))
 
 
 def quarantine_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleansed row with the checks it fails."""
     gated = silver_gate(spark, root)
     return gated.select("transaction_id", "account_id", "amount", "currency", "event_time", "failed_checks", "is_valid")
 
 
 def silver_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The gate over cleansed transactions, all columns."""
     return quality.quarantine_gate(
         silver.cleanse(parsed(spark, root)),
         read_table(spark, root, "accounts"),
@@ -60,6 +64,7 @@ def silver_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reverse_geocode(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest known place within 50 km of each transaction."""
     geo = silver.reverse_geocode(parsed(spark, root), read_table(spark, root, "places"))
     return geo.select(
         "transaction_id", "latitude", "longitude", "place_id", "geo_city", "geo_country", "region", "place_km"
@@ -67,6 +72,7 @@ def reverse_geocode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchant_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant attributes by exact merchant name."""
     enriched = silver.merchant_lookup(parsed(spark, root), read_table(spark, root, "merchants"))
     return enriched.select(
         "transaction_id",
@@ -80,6 +86,7 @@ def merchant_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pii_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Masked and tokenised personal columns; the salt comes from the session."""
     salt = spark.conf.get(SALT_SETTING, None) or "payguard-default-salt"
     return silver.pii_mask(with_event_time(parsed(spark, root)), salt)
 
@@ -137,6 +144,7 @@ def erasure_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Current transactions from the change log."""
     current = changes.current_transactions(read_table(spark, root, "txn_changes"))
     return current.select(
         "transaction_id",
@@ -242,26 +250,32 @@ def zorder_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze-to-silver checkpoint report."""
     return bronze_checks(spark, root)
 
 
 def dq_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable, wrongly typed and incomplete messages."""
     return quality.schema_checks(messages.read_messages(spark, root))
 
 
 def dq_null_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Null rate per transaction column."""
     return quality.null_rate_checks(parsed(spark, root))
 
 
 def dq_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated transaction ids."""
     return quality.unique_check(parsed(spark, root))
 
 
 def dq_referential(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose account is missing from the master."""
     return quality.referential_check(parsed(spark, root), read_table(spark, root, "accounts"))
 
 
 def dq_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Non-positive amounts and unknown currencies."""
     return quality.domain_checks(parsed(spark, root), read_table(spark, root, "currency_codes"))
 
 

@@ -39,6 +39,7 @@ def read_avro_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_avro_transactions(df: DataFrame, path: str) -> None:
+    """Write transactions as Avro files under the declared record."""
     df.select(*TRANSACTION_COLUMNS).write.format(AVRO_FORMAT).option(
         "avroSchema", TRANSACTION_AVRO_SCHEMA
     ).mode("errorifexists").save(path)

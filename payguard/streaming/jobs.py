@@ -33,10 +33,12 @@ class Trigger:
 
 
 def parsed_stream(raw: DataFrame) -> DataFrame:
+    """Decoded messages that carry an id."""
     return messages.parsed_transactions(raw)
 
 
 def scored_stream(raw: DataFrame) -> DataFrame:
+    """Decoded messages scored by the rule layer."""
     return rules.score_transactions(parsed_stream(raw))
 
 

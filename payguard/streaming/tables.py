@@ -50,6 +50,7 @@ def fraud_detection_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze table after the stream has consumed every message."""
     folder = run_folder(spark, "bronze-stream")
     raw = jobs.message_stream_from_tables(spark, root)
     _run(jobs.start_bronze(jobs.parsed_stream(raw), os.path.join(folder, "bronze"), os.path.join(folder, "chk"), CAUGHT_UP))
@@ -57,6 +58,7 @@ def bronze_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts table after the stream has consumed every message."""
     folder = run_folder(spark, "alerts-stream")
     raw = jobs.message_stream_from_tables(spark, root)
     _run(jobs.start_alerts(jobs.scored_stream(raw), os.path.join(folder, "alerts"), os.path.join(folder, "chk"), CAUGHT_UP))
@@ -79,6 +81,7 @@ def alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def microbatch_append(spark: SparkSession, root: str) -> DataFrame:
+    """Scored rows of every micro-batch, tagged with the batch id."""
     folder = run_folder(spark, "microbatch")
     raw = jobs.message_stream_from_tables(spark, root)
     _run(jobs.start_microbatch_scoring(raw, os.path.join(folder, "out"), os.path.join(folder, "chk"), CAUGHT_UP))
@@ -127,11 +130,13 @@ def merchant_lookup_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_with_arrival(raw: DataFrame) -> DataFrame:
+    """Parsed rows with their broker partition, offset and time, and event time."""
     rows = messages.drop_missing_id(messages.parse_messages(raw, keep=("partition", "offset", "timestamp")))
     return rows.withColumn("event_time", parse_event_time(F.col("timestamp")))
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """First arrival of each transaction id on the stream."""
     folder = run_folder(spark, "dedup-stream")
     raw = jobs.message_stream_from_tables(spark, root)
     unique = stateful.dedup_stream(parsed_with_arrival(raw)).select(*TRANSACTION_COLUMNS, "event_time")
@@ -154,6 +159,7 @@ def late_data_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stateful_rules(spark: SparkSession, raw: DataFrame, folder: str) -> str:
+    """Run the stateful history stream to its end; return the output path."""
     rows = jobs.parsed_stream(raw).withColumn("event_time", parse_event_time(F.col("timestamp")))
     hist = stateful.stateful_history(rows)
     out = os.path.join(folder, "out")
