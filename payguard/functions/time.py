@@ -18,13 +18,3 @@ def event_time(text: Column) -> Column:
     """
     zoned = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp")).cast("timestamp")
-
-
-def unix_micros_col(ts: Column) -> Column:
-    """Microseconds since the epoch of an instant."""
-    return F.unix_micros(ts)
-
-
-def day_number(ts: Column) -> Column:
-    """Whole UTC days since 1970-01-01."""
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")

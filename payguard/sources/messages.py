@@ -59,10 +59,6 @@ def read_message_stream(
     return reader.load()
 
 
-def _decoded(value: Column) -> Column:
-    return F.from_json(value.cast("string"), _PARSE_SCHEMA)
-
-
 def readable_object(text: Column, decoded: Column) -> Column:
     """True when ``text`` is a JSON object.
 

@@ -229,3 +229,23 @@ def test_retention_and_zorder(spark):
 def test_haversine_null_safe(spark):
     row = spark.range(1).select(haversine_km(F.lit(None).cast("double"), F.lit(1.0), F.lit(1.0), F.lit(1.0)).alias("d")).first()
     assert row.d is None
+
+
+def test_apply_changes_upserts_and_deletes(spark):
+    from payguard.schema import TRANSACTION_SCHEMA
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("lsn", T.LongType()), T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()),
+        T.StructField("before", TRANSACTION_SCHEMA), T.StructField("after", TRANSACTION_SCHEMA),
+        T.StructField("source_table", T.StringType()),
+    ])
+    table = txn_frame(spark, [txn(transaction_id="keep", amount=1.0), txn(transaction_id="upd", amount=1.0),
+                              txn(transaction_id="del", amount=1.0)])
+    events = spark.createDataFrame(
+        [_change(1, "u", 10, before_id="upd", after_id="upd", amount=9.0), _change(2, "d", 10, before_id="del"),
+         _change(3, "c", 10, after_id="new", amount=4.0)],
+        schema,
+    )
+    got = {r.transaction_id: r.amount for r in changes.apply_changes(table, events).collect()}
+    assert got == {"keep": 1.0, "upd": 9.0, "new": 4.0}
