@@ -17,7 +17,7 @@ from payguard.functions.time import event_time as parse_event_time
 from payguard.operators import model, rules, silver
 from payguard.schema import SCORED_COLUMNS, TRANSACTION_COLUMNS
 from payguard.sources import messages
-from payguard.streaming import jobs, stateful
+from payguard.streaming import hourly_state, jobs, stateful
 
 CAUGHT_UP = jobs.Trigger(available_now=True)
 
@@ -28,6 +28,27 @@ def _run(query) -> None:
         raise query.exception()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_rocksdb(spark: SparkSession, writer):
+    """Start a query on the RocksDB state store, leaving the session setting as it was.
+
+    A query takes its settings when it starts, so the provider is set only
+    around ``start()``.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def record_late_rows(spark: SparkSession, query, name: str, folder: str) -> None:
     """Keep the number of rows a stateful query dropped as late beside its output."""
     spark.createDataFrame(
@@ -159,18 +180,22 @@ def late_data_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stateful_rules(spark: SparkSession, raw: DataFrame, folder: str) -> str:
-    """Run the stateful history stream to its end; return the output path."""
+    """Run the stateful history stream to its end; return the output path.
+
+    State is kept per account and hour, so a busy account's batch touches
+    only the hours it needs.
+    """
     rows = jobs.parsed_stream(raw).withColumn("event_time", parse_event_time(F.col("timestamp")))
-    hist = stateful.stateful_history(rows)
+    hist = hourly_state.hourly_state_history(rows)
     out = os.path.join(folder, "out")
-    query = (
+    writer = (
         hist.writeStream.format("parquet")
         .outputMode("append")
         .option("path", out)
         .option("checkpointLocation", os.path.join(folder, "chk"))
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_with_rocksdb(spark, writer)
     _run(query)
     record_late_rows(spark, query, "stateful_history", folder)
     return out
@@ -195,19 +220,18 @@ def model_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     rows = jobs.parsed_stream(jobs.message_stream_from_tables(spark, root)).withColumn(
         "event_time", parse_event_time(F.col("timestamp"))
     )
-    hist = stateful.stateful_history(rows)
+    hist = hourly_state.hourly_state_history(rows)
     features = model.stream_features(hist, risk)
     scored = model.score(features, fitted).select(
         "transaction_id", "event_time", F.lit(version).alias("model_version"), "fraud_score"
     )
-    query = (
+    writer = (
         scored.writeStream.format("parquet")
         .option("path", os.path.join(folder, "scored"))
         .option("checkpointLocation", os.path.join(folder, "chk"))
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(start_with_rocksdb(spark, writer))
     return spark.read.parquet(os.path.join(folder, "scored"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payguard.config import StreamConfig
 from payguard.operators import history, rules
 from payguard.sources import messages
-from payguard.streaming import jobs, stateful
+from payguard.streaming import hourly_state, jobs, stateful
 from tests.helpers import message_frame, txn, txn_frame
 
 
@@ -58,7 +58,22 @@ def test_stream_restart_equals_batch(spark, chained):
     assert batch_alerts.exceptAll(alerts.drop("processed_at")).count() == 0
 
 
-def test_stateful_history_across_batches_equals_batch(spark):
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.fixture(params=["per_account", "per_hour"])
+def history_stream(request, spark):
+    """Both stream forms of the history rules; the per-hour one needs RocksDB state."""
+    if request.param == "per_account":
+        yield stateful.stateful_history
+        return
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    yield hourly_state.hourly_state_history
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def test_stateful_history_across_batches_equals_batch(spark, history_stream):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
     # Three files in event-time order; bursts span file boundaries.
@@ -69,7 +84,7 @@ def test_stateful_history_across_batches_equals_batch(spark):
     rows = jobs.parsed_stream(raw).withColumn("event_time", F.col("timestamp").cast("timestamp"))
     out = os.path.join(folder, "out")
     q = (
-        stateful.stateful_history(rows).writeStream.format("parquet").option("path", out)
+        history_stream(rows).writeStream.format("parquet").option("path", out)
         .option("checkpointLocation", os.path.join(folder, "chk")).trigger(availableNow=True).start()
     )
     q.awaitTermination()
@@ -104,7 +119,7 @@ def test_lateness_report(spark):
     assert by["t4"][0].max_seen == base + dt.timedelta(minutes=30) and not by["t4"][0].is_late
 
 
-def test_stateful_history_with_trimmed_state_equals_batch(spark):
+def test_stateful_history_with_trimmed_state_equals_batch(spark, history_stream):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
     # Rows an hour or more apart, in time order across files, so each batch
@@ -116,7 +131,7 @@ def test_stateful_history_with_trimmed_state_equals_batch(spark):
     rows = jobs.parsed_stream(raw).withColumn("event_time", F.col("timestamp").cast("timestamp"))
     out = os.path.join(folder, "out")
     q = (
-        stateful.stateful_history(rows).writeStream.format("parquet").option("path", out)
+        history_stream(rows).writeStream.format("parquet").option("path", out)
         .option("checkpointLocation", os.path.join(folder, "chk")).trigger(availableNow=True).start()
     )
     q.awaitTermination()
@@ -129,7 +144,7 @@ def test_stateful_history_with_trimmed_state_equals_batch(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_late_rows_are_dropped_and_counted(spark):
+def test_late_rows_are_dropped_and_counted(spark, history_stream):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
     on_time = _rows(5, 100, "E", 60)
@@ -143,7 +158,7 @@ def test_late_rows_are_dropped_and_counted(spark):
     rows = jobs.parsed_stream(raw).withColumn("event_time", F.col("timestamp").cast("timestamp"))
     out = os.path.join(folder, "out")
     q = (
-        stateful.stateful_history(rows).writeStream.format("parquet").option("path", out)
+        history_stream(rows).writeStream.format("parquet").option("path", out)
         .option("checkpointLocation", os.path.join(folder, "chk")).trigger(availableNow=True).start()
     )
     q.awaitTermination()
