@@ -198,3 +198,25 @@ def message_stream_from_tables(spark: SparkSession, root: str, max_files: int |
     return messages.read_message_stream(
         spark, StreamConfig(max_files_per_trigger=max_files), folder=root, file_glob="txn_messages.parquet"
     )
+
+
+def start_publish(
+    raw: DataFrame,
+    checkpoint: str,
+    trigger: Trigger = Trigger(),
+    *,
+    bootstrap_servers: str | None = None,
+    folder: str | None = None,
+) -> StreamingQuery:
+    """Publish every scored row to enriched-transactions and suspects to fraud-alerts.
+
+    With ``bootstrap_servers`` the Kafka sink writes both topics (at least
+    once); otherwise ``folder`` holds one sub-folder per topic.
+    """
+    published = messages.publishable(scored_stream(raw), SCORED_COLUMNS)
+    if bootstrap_servers is not None:
+        writer = published.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    else:
+        writer = published.writeStream.format("parquet").partitionBy("topic").option("path", folder)
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()

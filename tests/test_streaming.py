@@ -165,3 +165,35 @@ def test_late_rows_are_dropped_and_counted(spark, history_stream):
     got = {r.transaction_id for r in spark.read.parquet(out).collect()}
     assert got == {r["transaction_id"] for r in on_time + more}
     assert stateful.dropped_as_late(q) == 1
+
+
+def test_stream_publish_matches_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(folder, "landing")
+    rows = _rows(20, 0) + [txn(transaction_id="x", account_id=None, amount=None)]
+    _landing_rows(spark, rows, 0).coalesce(1).write.mode("append").parquet(landing)
+    raw = messages.read_message_stream(spark, StreamConfig(max_files_per_trigger=1), folder=landing)
+    out = os.path.join(folder, "topics")
+    q = jobs.start_publish(raw, os.path.join(folder, "chk"), jobs.Trigger(available_now=True), folder=out)
+    q.awaitTermination()
+    from payguard.schema import SCORED_COLUMNS
+
+    def decoded(df):
+        value = F.get_json_object(F.col("value").cast("string"), "$.processed_at")
+        return df.select(
+            "topic", "key",
+            F.regexp_replace(F.col("value").cast("string"), r'"processed_at":"[^"]*"', "").alias("v"),
+            value.isNotNull().alias("has_time"),
+        )
+
+    streamed = decoded(spark.read.parquet(out))
+    batch = decoded(messages.publishable(rules.score_transactions(txn_frame(spark, rows)), SCORED_COLUMNS))
+    assert streamed.filter(~F.col("has_time")).count() == 0
+    assert same_rows(streamed, batch)
+    assert streamed.filter(F.col("topic") == "fraud-alerts").count() == rules.suspect_filter(
+        rules.score_transactions(txn_frame(spark, rows))
+    ).count()
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
