@@ -113,3 +113,17 @@ def test_model_scores_and_quality(spark, data_root):
     nulls = first.filter(F.col("fraud_score").isNull())
     assert nulls.filter(F.col("event_time").isNotNull() & F.col("account_id").isNotNull()).count() == 0
     assert same(first.select("transaction_id", "fraud_score"), again.select("transaction_id", "fraud_score"))
+
+
+def test_failed_checkpoint_blocks_the_silver_write(spark, small):
+    out = run_folder(spark, "silver-blocked")
+    report = silver.bronze_checks(spark, small)
+    assert report.filter((F.col("check") == "checkpoint") & ~F.col("passed")).count() == 1
+    try:
+        silver.build_silver(spark, small, out, block_on_failure=True)
+        raised = False
+    except silver.DataQualityError:
+        raised = True
+    assert raised
+    assert os.path.isdir(os.path.join(out, "report"))
+    assert not os.path.exists(os.path.join(out, "silver"))
