@@ -70,10 +70,14 @@ def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     both = existing.select(*cols, F.lit(0).alias("_side")).unionByName(
         incoming.select(*cols, F.lit(1).alias("_side"))
     )
+    # Remaining ties break on a hash of the row and then the row itself, so
+    # the same inputs always keep the same row and a repeated upsert is a no-op.
     rank = F.struct(
         F.col("event_time").isNotNull(),
         F.col("event_time"),
         F.col("_side"),
+        F.xxhash64(*[F.col(c) for c in cols]),
+        F.struct(*[F.col(c) for c in cols]),
     )
     return latest_per_id(both, rank).drop("_side")
 
