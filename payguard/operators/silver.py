@@ -59,6 +59,14 @@ def latest_per_id(rows: DataFrame, rank: Column) -> DataFrame:
     return picked.select("_r.*")
 
 
+def latest_rank(df: DataFrame) -> Column:
+    """Latest event time first (null times last), then a fixed choice among ties."""
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(
+        F.col("event_time").isNotNull(), F.col("event_time"), F.xxhash64(*cols), F.struct(*cols)
+    )
+
+
 def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` into ``existing``: one row per transaction id.
 

@@ -227,8 +227,7 @@ def build_silver(spark: SparkSession, root: str, out: str, block_on_failure: boo
     gated.filter(~F.col("is_valid")).write.parquet(paths["quarantine"])
     quality.pass_rate(gated).write.parquet(paths["pass_rate"])
     valid = gated.filter(F.col("is_valid")).drop("failed_checks", "is_valid")
-    rank = F.struct(F.col("event_time").isNotNull(), F.col("event_time"))
-    unique = silver.latest_per_id(valid, rank)
+    unique = silver.latest_per_id(valid, silver.latest_rank(valid))
     geo = silver.reverse_geocode(unique, read_table(spark, root, "places"))
     enriched = silver.merchant_lookup(geo, read_table(spark, root, "merchants"))
     enriched.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(paths["silver"])
@@ -282,10 +281,8 @@ def dq_domain(spark: SparkSession, root: str) -> DataFrame:
 def dq_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC date: the core-banking ledger against the streamed transactions."""
     source = changes.current_transactions(read_table(spark, root, "txn_changes"))
-    target = silver.latest_per_id(
-        with_event_time(parsed(spark, root)),
-        F.struct(F.col("event_time").isNotNull(), F.col("event_time")),
-    )
+    rows = with_event_time(parsed(spark, root))
+    target = silver.latest_per_id(rows, silver.latest_rank(rows))
     return quality_reconcile(with_event_time(source), target)
 
 
