@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.catalog import read_table
-from payguard.llm import exact_dedup, mixing, sharding
-from payguard.llm.tables import stored
+from payguard.llm import exact_dedup, mixing, quality_rules, sharding, toxicity
+from payguard.llm.tables import stored, training_row
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -36,3 +36,28 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "source"
     )
+
+
+def _labels(spark: SparkSession, root: str, name: str, folds: int, held_out: int) -> DataFrame:
+    """``id, label`` of the rows that learning may use."""
+    labels = read_table(spark, root, "labels").where(training_row(F.col("doc_id"), folds, held_out))
+    return labels.select(F.col("doc_id").alias("id"), F.col(name).cast("int").alias("label")).where("label is not null")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    labelled = docs.join(_labels(spark, root, "toxic", 5, 0), F.col("doc_id") == F.col("id")).select("text", "label")
+    score = toxicity.fit_toxicity(labelled).score(F.col("text"))
+    return docs.select("doc_id", (~training_row(F.col("doc_id"), 5, 0)).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labelled ones."""
+    scored = quality_rules.score_quality(read_table(spark, root, "documents"), _labels(spark, root, "quality", 4, 2))
+    return scored.select(
+        F.col("id").alias("doc_id"), (~training_row(F.col("id"), 4, 2)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )

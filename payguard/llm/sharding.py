@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payguard.llm.tables import stored
 
 #: Rows that one task ranks at a time, about.
-BLOCK = 20_000
+BLOCK = 4_000
 
 
 def ranked(df: DataFrame, within: list[str], block: Column, order: list[str], name: str) -> DataFrame:

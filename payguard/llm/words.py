@@ -18,8 +18,10 @@ SLICE = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_WORD = np.ones(256, dtype=bool)
-_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes of words, and bytes of words without punctuation.
+WORD = np.ones(256, dtype=bool)
+WORD[[9, 10, 11, 12, 13, 32]] = False
+LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64)
@@ -76,12 +78,12 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE) -> Iterator[tup
         row = to
 
 
-def split(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of one slice, with 64-bit hashes that are the same in every process."""
+def split(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = WORD) -> Words:
+    """The runs of ``letters`` of one slice, with 64-bit hashes that are the same in every process."""
     n = len(data)
     data = _LOWER[data]
     inside = np.zeros(n + 1, bool)
-    inside[:n] = _WORD[data]
+    inside[:n] = letters[data]
     starts = inside[:n].copy()
     starts[1:] &= ~inside[: n - 1]
     ends = inside[:n] & ~inside[1:]
