@@ -94,7 +94,7 @@ def fit_rules(labelled: DataFrame, names: list[str], trees: int = 12, depth: int
     rules = sorted(set().union(*[_paths(tree._java_obj.rootNode(), names) for tree in forest.trees]))
     columns = {name: F.col(name) for name in names}
     holds = F.array(*[_holds(rule, columns).cast("double") for rule in rules])
-    lasso = LogisticRegression(labelCol="label", featuresCol="x", elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=200)
+    lasso = LogisticRegression(labelCol="label", featuresCol="x", elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
     fitted = lasso.fit(rows.select("label", array_to_vector(holds).alias("x")))
     kept = [(rule, float(w)) for rule, w in zip(rules, fitted.coefficients, strict=True) if w]
     return RuleModel(tuple(r for r, _ in kept), tuple(w for _, w in kept), float(fitted.intercept))
@@ -107,5 +107,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """
     statistics = text_statistics(F.col(text_column))
     rows = stored(docs.select(F.col(id_column).alias("id"), *[c.alias(n) for n, c in statistics.items()]), "text-statistics")
-    model = fit_rules(stored(rows.join(labels.where("label in (0, 1)"), "id"), "quality-labelled"), list(statistics))
+    model = fit_rules(stored(rows.join(labels.where("label in (0, 1)"), "id").coalesce(8), "quality-labelled"), list(statistics))
     return rows.select("id", model.score({n: F.col(n) for n in statistics}).alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.catalog import read_table
-from payguard.llm import exact_dedup, mixing, quality_rules, sharding, toxicity
+from payguard.llm import exact_dedup, main_text, mixing, quality_rules, sharding, toxicity
 from payguard.llm.tables import stored, training_row
 
 
@@ -38,16 +38,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _labels(spark: SparkSession, root: str, name: str, folds: int, held_out: int) -> DataFrame:
-    """``id, label`` of the rows that learning may use."""
+def learning_labels(spark: SparkSession, root: str, name: str, folds: int, held_out: int, most: int = 60_000) -> DataFrame:
+    """``id, label`` of the rows that learning may use, ``most`` at most, picked by a hash of the id.
+
+    So bounded, the labels are sent to the documents and no text is shuffled.
+    """
     labels = read_table(spark, root, "labels").where(training_row(F.col("doc_id"), folds, held_out))
-    return labels.select(F.col("doc_id").alias("id"), F.col(name).cast("int").alias("label")).where("label is not null")
+    return labels.select(F.col("doc_id").alias("id"), F.col(name).cast("int").alias("label")).where("label is not null").orderBy(F.xxhash64("id"), "label").limit(most)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, root, "documents")
-    labelled = docs.join(_labels(spark, root, "toxic", 5, 0), F.col("doc_id") == F.col("id")).select("text", "label")
+    labelled = docs.join(F.broadcast(learning_labels(spark, root, "toxic", 5, 0)), F.col("doc_id") == F.col("id")).select("text", "label")
     score = toxicity.fit_toxicity(labelled).score(F.col("text"))
     return docs.select("doc_id", (~training_row(F.col("doc_id"), 5, 0)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
@@ -56,8 +59,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labelled ones."""
-    scored = quality_rules.score_quality(read_table(spark, root, "documents"), _labels(spark, root, "quality", 4, 2))
+    scored = quality_rules.score_quality(read_table(spark, root, "documents"), learning_labels(spark, root, "quality", 4, 2))
     return scored.select(
         F.col("id").alias("doc_id"), (~training_row(F.col("id"), 4, 2)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = read_table(spark, root, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

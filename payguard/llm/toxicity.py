@@ -163,5 +163,5 @@ def fit_toxicity(docs: DataFrame, text_column: str = "text", label_column: str =
         return pa.array(list(text_features(texts, terms, clean)), pa.list_(pa.float64()))
 
     rows = stored(labelled.select("label", features(F.lower("text")).alias("found")), "toxic-features")
-    fitted = LogisticRegression(labelCol="label", featuresCol="x", regParam=1e-4, standardization=False).fit(rows.select("label", array_to_vector("found").alias("x")))
+    fitted = LogisticRegression(labelCol="label", featuresCol="x", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4).fit(rows.select("label", array_to_vector("found").alias("x")))
     return ToxicityModel(terms, clean, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
