@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.catalog import read_table
-from payguard.llm import exact_dedup, main_text, mixing, quality_rules, sharding, toxicity
+from payguard.llm import exact_dedup, main_text, mixing, pieces, quality_rules, sharding, toxicity
 from payguard.llm.tables import stored, training_row
 
 
@@ -70,3 +72,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     texts = read_table(spark, root, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Every document as piece ids, and whether they decode to the same text.
+
+    The model defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
+    """
+    model = pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = read_table(spark, root, "documents").select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
+    same = pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), same.alias("round_trip"))

@@ -92,10 +92,20 @@ def split(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = WORD) ->
     edges = edges[edges > 0]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _power("up", n), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power("down", n + 1)[start])
-    return Words(data, start, end, hashes, np.searchsorted(start, offsets))
+    return Words(data, start, end, range_hashes(data, start, end), np.searchsorted(start, offsets))
+
+
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges ``data[start:end]``."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _power("up", len(data)), out=total[1:])
+    return mix((total[end] - total[start]) * _power("down", len(data) + 1)[start])
+
+
+def gathered(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The positions ``start[i]`` to ``start[i] + count[i] - 1`` of every i, one after another."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)
 
 
 def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
