@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ MARKER = "▁".encode()
 #: Log score of a byte piece, below that of every other piece.
 BYTE_SCORE = -30.0
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class PieceModel:
@@ -110,16 +111,21 @@ class PieceModel:
             start, node = start[more], node[more]
         begin, end, ids, score = (np.concatenate(x) for x in zip(*found, strict=True))
         step, of = end - first[begin], word[begin]
-        order = np.argsort(step, kind="stable")
-        begin, end, ids, score, step = (begin + of)[order], (end + of)[order], ids[order], score[order], step[order]
-        total, back, chosen = np.zeros(len(data) + len(offsets)), np.zeros(len(data) + len(offsets), np.int64), np.zeros(len(data) + len(offsets), np.int32)
-        cuts = np.searchsorted(step, np.arange(1, step[-1] + 2)) if len(step) else np.zeros(1, int)
+        begin, end = begin + of, end + of
+        order = np.argsort(step * (len(data) + len(offsets)) + end)
+        begin, end, ids, score, step = begin[order], end[order], ids[order], score[order], step[order]
+        places = len(data) + len(offsets)
+        total, back, chosen = np.zeros(places), np.zeros(places, np.int64), np.zeros(places, np.int32)
+        fresh = np.flatnonzero(np.diff(end, prepend=-1))
+        cuts = np.searchsorted(step[fresh], np.arange(1, step[-1] + 2))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            reached = total[begin[a:b]] + score[a:b]
-            order = np.lexsort((reached, end[a:b]))
-            last = order[np.diff(end[a:b][order], append=-1) != 0]
-            at = end[a:b][last]
-            total[at], back[at], chosen[at] = reached[last], begin[a:b][last], ids[a:b][last]
+            groups = fresh[a:b]
+            low, high = groups[0], fresh[b] if b < len(fresh) else len(end)
+            reached = total[begin[low:high]] + score[low:high]
+            top = np.maximum.reduceat(reached, groups - low)
+            winner = low + np.flatnonzero(reached == np.repeat(top, np.diff(groups, append=high)))
+            at = end[winner]  # of equal scores any is a best path; the last one written stays
+            total[end[groups]], back[at], chosen[at] = top, begin[winner], ids[winner]
         words = np.arange(len(offsets) - 1)
         at, home, path = offsets[1:] + words, offsets[:-1] + words, []
         while len(words):
@@ -166,8 +172,11 @@ class PieceModel:
         offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
-    def decode(self, pieces: pa.Array) -> pa.Array:
-        """The texts that ``encode`` was given."""
+    def decode(self, pieces: pa.Array, rows: int = 500) -> pa.Array:
+        """The texts that ``encode`` was given, ``rows`` at a time."""
+        return pa.concat_arrays([self._decode(pieces.slice(k, rows)) for k in range(0, max(1, len(pieces)), rows)])
+
+    def _decode(self, pieces: pa.Array) -> pa.Array:
         ids = pieces.flatten().to_numpy(zero_copy_only=False)
         count = np.array(pieces.value_lengths().fill_null(0))
         size = self.lengths[ids]
@@ -175,10 +184,9 @@ class PieceModel:
         letters = self.letters[gathered(self.starts[ids], size)]
         shown = np.ones(len(letters), bool)
         shown[after[:-1][count > 0]] = False  # the marker in front of the text
-        offsets = after - np.concatenate([[0], np.cumsum(count > 0)])
-        nulls = pa.array(np.array(pieces.is_valid()))
-        whole = pa.LargeStringArray.from_buffers(len(pieces), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters[shown]))
-        return pa.compute.if_else(nulls, whole, None).cast(pa.string())
+        offsets = (after - np.concatenate([[0], np.cumsum(count > 0)])).astype(np.int32)
+        whole = pa.StringArray.from_buffers(len(pieces), pa.py_buffer(offsets), pa.py_buffer(letters[shown]))
+        return pc.if_else(pieces.is_valid(), whole, None)
 
 
 @lru_cache(maxsize=2)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.catalog import read_table
-from payguard.llm import exact_dedup, main_text, mixing, pieces, quality_rules, sharding, toxicity
+from payguard.llm import exact_dedup, main_text, mixing, near_duplicates, pieces, quality_rules, sharding, toxicity
 from payguard.llm.tables import stored, training_row
 
 
@@ -83,3 +83,9 @@ def document_pieces(spark: SparkSession, root: str, model_path: str | None = Non
     encoded = read_table(spark, root, "documents").select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
     same = pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), same.alias("round_trip"))
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near duplicates that each document belongs to."""
+    found = near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
