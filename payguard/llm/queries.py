@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.catalog import read_table
-from payguard.llm import exact_dedup, main_text, mixing, near_duplicates, pieces, quality_rules, sharding, toxicity
+from payguard.llm import exact_dedup, main_text, markov, mixing, near_duplicates, neighbours, pieces, quality_rules, sharding, toxicity
 from payguard.llm.tables import stored, training_row
 
 
@@ -89,3 +89,17 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """The component of near duplicates that each document belongs to."""
     found = near_duplicates.near_duplicates(read_table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log likelihood under a hidden Markov model of six sevenths of them."""
+    docs = read_table(spark, root, "documents")
+    scored = markov.score(docs, docs.where(training_row(F.col("doc_id"), 7, 2)))
+    return scored.withColumnRenamed("id", "doc_id").withColumn("held_out", ~training_row(F.col("doc_id"), 7, 2))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth vector of ``embeddings``."""
+    vectors = read_table(spark, root, "embeddings")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
