@@ -210,6 +210,18 @@ def encode(text: Column, model: bytes) -> Column:
     return pieces(text)
 
 
+def encode_checked(text: Column, model: bytes) -> Column:
+    """A struct of the piece ids of ``text`` and whether they decode to it."""
+
+    @F.arrow_udf("struct<ids: array<int>, same: boolean>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        ids = _model(model).encode(texts)
+        same = pc.fill_null(pc.equal(_model(model).decode(ids), texts), True)
+        return pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+
+    return pieces(text)
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text of piece ids."""
 

@@ -80,9 +80,8 @@ def document_pieces(spark: SparkSession, root: str, model_path: str | None = Non
     The model defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
     """
     model = pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = read_table(spark, root, "documents").select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    same = pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), same.alias("round_trip"))
+    found = read_table(spark, root, "documents").select("doc_id", pieces.encode_checked(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_pieces"), F.col("found.same").alias("round_trip"))
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
