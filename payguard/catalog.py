@@ -14,7 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Tables a fraud deployment reads.
 TABLES = (
@@ -63,14 +62,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/payguard/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a dimension only when its row count is proven small.
-
-    Above the bound the plain DataFrame is returned, and the optimizer
-    falls back to a shuffled join (with adaptive skew handling).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -9,7 +9,7 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance in km on a sphere of radius 6371 km; null if any input is null."""
+    """Distance in km on a sphere of radius 6371 km; null if any input is null or NaN."""
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
@@ -17,5 +17,5 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     )
     # Clamp rounding noise above 1 before asin; the null test keeps a missing
     # position null (least() would otherwise skip the null).
-    a = F.when(a.isNull(), None).otherwise(F.least(F.lit(1.0), a))
+    a = F.when(a.isNull() | F.isnan(a), None).otherwise(F.least(F.lit(1.0), a))
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(a))

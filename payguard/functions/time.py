@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time with a T separator and seconds, an optional fraction of up
 # to six digits, and an optional zone (Z or +HH:MM / -HH:MM).
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def event_time(text: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payguard.catalog import small_side
 from payguard.schema import DOUBLE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, TRANSACTION_TEXT_SCHEMA
 from payguard.sources.messages import CORRUPT, readable_object
 
@@ -133,7 +132,7 @@ def domain_checks(df: DataFrame, currencies: DataFrame) -> DataFrame:
     per_currency = df.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(bad_amount(F.col("amount"))).alias("bad_amt")
     )
-    matched = per_currency.join(small_side(current_codes(currencies)), F.col("currency") == F.col("_code"), "left")
+    matched = per_currency.join(F.broadcast(current_codes(currencies)), F.col("currency") == F.col("_code"), "left")
     agg = matched.agg(
         F.coalesce(F.sum("bad_amt"), F.lit(0)).alias("amount"),
         F.coalesce(F.sum(F.when(F.col("_code").isNull(), F.col("n"))), F.lit(0)).alias("currency"),
@@ -174,8 +173,8 @@ QUARANTINE_CHECKS = ("bad_event_time", "bad_amount", "bad_currency", "unknown_ac
 
 def quarantine_gate(cleansed: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
     """Name the checks each row fails; ``is_valid`` when it fails none. No row is lost."""
-    codes = small_side(current_codes(currencies))
-    known = small_side(accounts.select(F.col("account_id").alias("_acct")).distinct())
+    codes = F.broadcast(current_codes(currencies))
+    known = accounts.select(F.col("account_id").alias("_acct")).distinct()
     joined = cleansed.join(codes, F.col("currency") == F.col("_code"), "left").join(
         known, F.col("account_id") == F.col("_acct"), "left"
     )
@@ -248,7 +247,7 @@ def exact_percentiles(
             ]
         ).alias("_b"),
     )
-    tagged = df.join(small_side(brackets), F.col(group) == F.col("_g"))
+    tagged = df.join(brackets, F.col(group) == F.col("_g"))
     v = F.col(value)
     below = tagged.groupBy("_g").agg(
         *[F.count_if(v < F.col("_b")[i]["lo"]).alias(f"_below{i}") for i in range(len(percents))]

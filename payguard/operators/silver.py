@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payguard.catalog import small_side
 from payguard.functions.geo import EARTH_RADIUS_KM, haversine_km
 from payguard.functions.time import event_time as parse_event_time
 from payguard.schema import DOUBLE_COLUMNS, TRANSACTION_COLUMNS
@@ -148,7 +147,7 @@ def reverse_geocode(txns: DataFrame, places: DataFrame, max_km: float = 50.0, ce
     transactions is needed.
     """
     ncols = int(round(360 / cell_deg))
-    cells = small_side(_place_cells(places, max_km, cell_deg))
+    cells = F.broadcast(_place_cells(places, max_km, cell_deg))
     lat, lon = F.col("latitude"), F.col("longitude")
     usable = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
     keyed = txns.select(
@@ -188,7 +187,7 @@ def merchant_lookup(txns: DataFrame, merchants: DataFrame) -> DataFrame:
         F.col("place_id").alias("merchant_place_id"),
         F.col("is_active").alias("merchant_active"),
     )
-    joined = txns.join(small_side(dim), F.col("merchant_name") == F.col("_mname"), "left")
+    joined = txns.join(F.broadcast(dim), F.col("merchant_name") == F.col("_mname"), "left")
     return joined.drop("_mname")
 
 
@@ -236,5 +235,5 @@ def erasure_ids(requests: DataFrame) -> DataFrame:
 
 def erase_accounts(df: DataFrame, requests: DataFrame, key: str = "account_id") -> DataFrame:
     """Rows of ``df`` whose account has no erasure request (null accounts stay)."""
-    ids = small_side(erasure_ids(requests).withColumnRenamed("account_id", "_erase"))
+    ids = erasure_ids(requests).withColumnRenamed("account_id", "_erase")
     return df.join(ids, F.col(key) == F.col("_erase"), "left_anti")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.catalog import read_table, run_folder, small_side
+from payguard.catalog import read_table, run_folder
 from payguard.functions.money import money_sum
 from payguard.functions.time import event_time as parse_event_time
 from payguard.operators import layout, quality, silver
@@ -86,8 +87,12 @@ def merchant_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pii_mask(spark: SparkSession, root: str) -> DataFrame:
-    """Masked and tokenised personal columns; the salt comes from the session."""
-    salt = spark.conf.get(SALT_SETTING, None) or "payguard-default-salt"
+    """Masked and tokenised personal columns.
+
+    The salt comes from the session. Without one a fresh random salt is used, so
+    tokens then match within one run only.
+    """
+    salt = spark.conf.get(SALT_SETTING, None) or secrets.token_hex(32)
     return silver.pii_mask(with_event_time(parsed(spark, root)), salt)
 
 
@@ -112,14 +117,14 @@ def erase_accounts_job(spark: SparkSession, root: str, out: str | None = None) -
     labels = read_table(spark, root, "fraud_labels")
     silver.erase_accounts(labels, requests).write.parquet(os.path.join(out, "fraud_labels"))
     erased_txn_ids = txns.join(
-        small_side(silver.erasure_ids(requests)), "account_id", "left_semi"
+        silver.erasure_ids(requests), "account_id", "left_semi"
     ).select("transaction_id").distinct()
     predictions = read_table(spark, root, "model_predictions")
     predictions.join(erased_txn_ids, "transaction_id", "left_anti").write.parquet(
         os.path.join(out, "model_predictions")
     )
     normalized = requests.select("request_id", F.upper(F.trim("account_id")).alias("account_id"))
-    ids = small_side(silver.erasure_ids(requests))
+    ids = silver.erasure_ids(requests)
     counts = txns.join(ids, "account_id", "left_semi").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("transactions_erased")
     )
