@@ -41,6 +41,8 @@ class HistoryConfig:
 
 @dataclass(frozen=True)
 class StreamConfig:
+    # Broker addresses, "host:port" separated by commas.
+    bootstrap_servers: str | None = None
     topic: str = "raw-transactions"
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False

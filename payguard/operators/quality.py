@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payguard.schema import DOUBLE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, TRANSACTION_TEXT_SCHEMA
-from payguard.sources.messages import CORRUPT, readable_object
+from payguard.sources.messages import readable_object
 
 CHECK_COLUMNS = ("check", "observed", "threshold", "passed")
 
@@ -33,19 +32,18 @@ def _rows(agg: DataFrame, checks: list[Column]) -> DataFrame:
 def schema_checks(raw: DataFrame) -> DataFrame:
     """Messages that are unreadable, carry a wrongly typed number, or lack a field."""
     text = F.col("value").cast("string")
-    typed_schema = T.StructType(TRANSACTION_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = raw.select(
         F.inline(
             F.array(
                 F.struct(
                     text.alias("_text"),
-                    F.from_json(text, typed_schema).alias("_t"),
+                    F.from_json(text, TRANSACTION_SCHEMA).alias("_t"),
                     F.from_json(text, TRANSACTION_TEXT_SCHEMA).alias("_s"),
                 )
             )
         )
     )
-    readable = F.coalesce(readable_object(F.col("_text"), F.col("_t")), F.lit(False))
+    readable = readable_object(F.col("_text"))
 
     def wrong(name: str) -> Column:
         raw_text, typed = F.col(f"_s.{name}"), F.col(f"_t.{name}")

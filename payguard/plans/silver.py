@@ -333,10 +333,6 @@ def upsert_partitions(spark: SparkSession, table: str, incoming: DataFrame, stag
     touched = existing.filter(in_dates)
     merged = silver.upsert(touched, incoming.select(*existing.columns))
     merged.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("transaction_date").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("transaction_date").parquet(table)
     return dates

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payguard.catalog import read_table
 from payguard.config import StreamConfig
-from payguard.schema import MESSAGE_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from payguard.schema import DOUBLE_COLUMNS, MESSAGE_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
-CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(TRANSACTION_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -46,28 +44,31 @@ def read_message_stream(
         if config.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", config.max_files_per_trigger)
         return reader.load(folder)
-    reader = (
-        spark.readStream.format("kafka")
-        .option("subscribe", config.topic)
-        .option("startingOffsets", config.starting_offsets)
-        .option("failOnDataLoss", str(config.fail_on_data_loss).lower())
-    )
+    return spark.readStream.format("kafka").options(**topic_options(config)).load()
+
+
+def topic_options(config: StreamConfig) -> dict[str, str]:
+    """Options of the Kafka source; ``config.kafka_options`` wins over the other fields."""
+    options = {
+        "subscribe": config.topic,
+        "startingOffsets": config.starting_offsets,
+        "failOnDataLoss": str(config.fail_on_data_loss).lower(),
+    }
+    if config.bootstrap_servers:
+        options["kafka.bootstrap.servers"] = config.bootstrap_servers
     if config.max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", config.max_offsets_per_trigger)
-    for key, value in config.kafka_options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+        options["maxOffsetsPerTrigger"] = str(config.max_offsets_per_trigger)
+    return options | config.kafka_options
 
 
-def readable_object(text: Column, decoded: Column) -> Column:
-    """True when ``text`` is a JSON object.
+def readable_object(text: Column) -> Column:
+    """True when the whole of ``text`` is one JSON object.
 
-    ``from_json`` marks both broken payloads and wrongly typed fields as
-    corrupt; only for those rows is the text re-read to tell them apart.
+    ``from_json`` alone stops at the closing brace and accepts single quotes and a
+    bare NaN. Read as the one element of an array, the text must be valid to its end.
     """
-    return decoded.isNotNull() & (
-        decoded[CORRUPT].isNull() | F.json_object_keys(text).isNotNull()
-    )
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<transaction_id: string>>", STRICT_JSON)
+    return F.coalesce((F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -75,19 +76,25 @@ def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Values that are null, empty, not JSON, truncated or not an object give
     no row; the message envelope is dropped, except the columns in ``keep``
-    (renamed with a ``message_`` prefix).
+    (renamed with a ``message_`` prefix). Numbers are finite or NaN: the text
+    "Infinity" is null.
     """
     text = F.col("value").cast("string")
     # The one-row inline is a Generate node: filters above it cannot be pushed
     # below it, so each payload is parsed once instead of once per predicate.
     decoded = F.struct(
         text.alias("_text"),
-        F.from_json(text, _PARSE_SCHEMA).alias("_t"),
+        F.from_json(text, TRANSACTION_SCHEMA).alias("_t"),
         *[F.col(k).alias(f"message_{k}") for k in keep],
     )
     parsed = raw.select(F.inline(F.array(decoded)))
-    return parsed.filter(readable_object(F.col("_text"), F.col("_t"))).select(
-        *[F.col(f"_t.{name}").alias(name) for name in TRANSACTION_COLUMNS],
+
+    def field(name: str) -> Column:
+        value = F.col(f"_t.{name}")
+        return (F.when(F.abs(value) != float("inf"), value) if name in DOUBLE_COLUMNS else value).alias(name)
+
+    return parsed.filter(readable_object(F.col("_text"))).select(
+        *[field(name) for name in TRANSACTION_COLUMNS],
         *[F.col(f"message_{k}") for k in keep],
     )
 

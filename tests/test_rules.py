@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from payguard.config import StreamConfig
 from payguard.operators import rules
 from payguard.schema import SCORED_COLUMNS
 from payguard.sources import messages
@@ -115,6 +116,15 @@ PAYLOADS = [
     (None, "drop"),
     ('{"transaction_id": "f", "amo', "drop"),
     ("not json", "drop"),
+    ("{'transaction_id': 'h'}", "drop"),
+    ('{"transaction_id": "i", "amount": NaN}', "drop"),
+    ('{"transaction_id": "j"} and more', "drop"),
+    ('{"transaction_id": "k"}, {"transaction_id": "l"}', "drop"),
+    ('"{}"', "drop"),
+    ("null", "drop"),
+    ('{"transaction_id": "m", "amount": "Infinity", "latitude": "-Infinity"}', "m"),
+    (' {"other": {"transaction_id": [1, {}]}} ', None),
+    ("{}", None),
 ]
 
 
@@ -129,11 +139,20 @@ def test_parse_messages(spark):
     assert by_id["b"].amount is None and by_id["b"].channel == "7"
     assert math.isnan(by_id["c"].amount)
     assert by_id["d"].amount is None
+    assert by_id["m"].amount is None and by_id["m"].latitude is None
     kept = messages.drop_missing_id(parsed)
     assert kept.filter(F.col("transaction_id").isNull()).count() == 0
     assert kept.count() == len([e for e in expected_rows if e is not None])
 
 
+def test_topic_options():
+    config = StreamConfig(bootstrap_servers="broker:9092", max_offsets_per_trigger=5, kafka_options={"startingOffsets": "earliest"})
+    assert messages.topic_options(config) == {
+        "subscribe": "raw-transactions", "startingOffsets": "earliest", "failOnDataLoss": "false",
+        "kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5",
+    }
+
+
 def test_keyed_json_round_trip(spark):
     rows = [
         txn(transaction_id="r1", account_id="ACC1", amount=NAN, customer_name="Zoë \"quoted\""),
