@@ -8,13 +8,18 @@ share bring few of them together.
 
 1. Texts with the same size and the same prefix form a group, copies included.
    Only groups are joined on prefix shingles.
-2. Each shingle names one of its groups as pivot. The others are compared with
-   the pivot alone, and members with the first of their group.
-3. Sizes, and counts of shingles per part of the hash range, bound the overlap of
-   a pair from above. Pairs that pass are verified on the whole texts.
+2. Each shingle names one of its groups as pivot: the one with the smallest share
+   of shingles of its own, so the text that edited copies stem from comes before
+   them. The others are compared with the pivot alone, and members with the first
+   of their group.
+3. A sketch holds, for each part of the hash range, whether a text has an odd number
+   of shingles there. Every part that differs between two texts stands for a shingle
+   that only one of them has, so no linked pair differs in more parts than the
+   threshold allows. There are as many parts as shingles at least, so this also tells
+   long texts apart. Pairs that pass are verified on the whole texts.
 4. Only pairs that those links leave in different components are compared one by
-   one. So no link between components is lost, and a large group of copies costs
-   about one comparison for each copy.
+   one, by their sketches folded to ``FOLDED`` words inside the join. So no link between components is lost,
+   and a large group of copies costs about one comparison of texts for each copy.
 """
 
 from __future__ import annotations
@@ -30,8 +35,8 @@ from payguard.llm.components import connected
 from payguard.llm.tables import stored
 from payguard.llm.words import shingle_sets, slices, split
 
-#: Cells of the count table, and parts of the hash range that bound an overlap.
-CELLS, PARTS = 1 << 18, 64
+#: Cells of the count table, and 64-bit words of a folded sketch.
+CELLS, FOLDED = 1 << 18, 16
 
 
 def _shingles(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -58,35 +63,60 @@ def common_cells(docs: DataFrame, n: int) -> frozenset[int]:
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``id, size, prefix, parts`` per row of ``id, text``: see the module."""
+    """``id, size, own, prefix, sketch, folded, whole`` per row of ``id, text``: see the module.
+
+    ``own`` is the share of shingles that are not common, ``whole`` a hash of the set.
+    """
     common = np.zeros(CELLS, bool)
     common[list(common_cells(docs, n))] = True
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prefixes, parts, whole = [], [], [], []
+            sizes, owns, prefixes, sketches, folded, whole = [], [], [], [], [], []
             for shingles in _shingles(batch["text"], n):
                 size = len(shingles)
-                order = np.argsort(common[(shingles >> np.uint64(46)).astype(np.int64)], kind="stable")
+                often = common[(shingles >> np.uint64(46)).astype(np.int64)]
+                order = np.argsort(often, kind="stable")
                 sizes.append(size)
+                owns.append(1 - often.sum() / max(size, 1))
                 prefixes.append(shingles[order[: size - -(-percent * size // 100) + 1 if size else 0]].view(np.int64))
-                parts.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS).astype(np.int32).tobytes())
+                parts = max(64 * FOLDED, 1 << (size - 1).bit_length() if size else 0)
+                odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                folded.append(np.bitwise_xor.reduce(sketches[-1].reshape(-1, FOLDED), axis=0))
                 whole.append(int(np.bitwise_xor.reduce(shingles * np.uint64(0x9E3779B97F4A7C15))) >> 1 if size else 0)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(parts, pa.binary()), pa.array(whole, pa.int64())],
-                names=["id", "size", "prefix", "parts", "whole"],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(owns, pa.float64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64())), pa.array(whole, pa.int64())],
+                names=["id", "size", "own", "prefix", "sketch", "folded", "whole"],
             )
 
-    return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, size long, prefix array<long>, parts binary, whole long")
+    return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, size long, own double, prefix array<long>, sketch array<long>, folded array<long>, whole long")
+
+
+def _may_link(apart: Column, percent: int) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` shingles can link if at least ``apart`` are in one of them only."""
+    apart = F.greatest(apart, F.abs(F.col("size_a") - F.col("size_b")))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+
+
+def _sides(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
+    """``pairs`` with the columns ``names`` of both their ends."""
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in names]), side)
+    return pairs
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The rows ``a, b`` of ``pairs`` whose texts link."""
 
-    def possible(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.int32).reshape(-1, PARTS).astype(np.int64) for x in (a, b))
-        overlap = np.minimum(left, right).sum(axis=1)
-        return pa.array(100 * overlap >= percent * (left.sum(axis=1) + right.sum(axis=1) - overlap))
+    def apart(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for k in range(len(a)):
+            x, y = (side[k].values.to_numpy() for side in (a, b))
+            parts = min(len(x), len(y))
+            x, y = (np.bitwise_xor.reduce(side.reshape(-1, parts), axis=0) for side in (x, y))
+            out.append(int(np.bitwise_count((x ^ y).view(np.uint64)).sum()))
+        return pa.array(out, pa.int64())
 
     def same(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -95,18 +125,11 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
             out.append(100 * both >= percent * (len(left) + len(right) - both))
         return pa.array(out, pa.bool_())
 
-    def sides(df: DataFrame, values: DataFrame, value: str) -> DataFrame:
-        for side in ("a", "b"):
-            df = df.join(values.select(F.col("id").alias(side), F.col(value).alias(f"{value}_{side}")), side)
-        return df
-
-    near = sides(pairs, nodes, "parts").where(F.arrow_udf(possible, "boolean")("parts_a", "parts_b")).select("a", "b")
-    near = stored(near, "near-pairs")
-    return sides(near, docs, "text").where(F.arrow_udf(same, "boolean")("text_a", "text_b")).select("a", "b")
-
-
-def _close_sizes(a: Column, b: Column, percent: int) -> Column:
-    return (100 * a >= percent * b) & (100 * b >= percent * a)
+    near = _sides(pairs, nodes, "size", "sketch").where(_may_link(F.lit(0), percent))
+    near = stored(near.where(_may_link(F.arrow_udf(apart, "long")("sketch_a", "sketch_b"), percent)).select("a", "b"), "near-pairs")
+    ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(docs.join(ends, "id", "left_semi"), "texts")
+    return _sides(near, texts, "text").where(F.arrow_udf(same, "boolean")("text_a", "text_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -123,35 +146,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies = known.groupBy("whole", "size").agg(F.min("id").alias("node"))
     nodes = stored(
         known.join(copies.withColumnRenamed("size", "of_size"), (known["whole"] == copies["whole"]) & (F.col("size") == F.col("of_size")))
-        .select("id", "node", "size", F.xxhash64("prefix").alias("group"), "prefix", "parts"),
+        .select("id", "node", "size", "own", F.xxhash64("prefix").alias("group"), "prefix", "sketch", "folded"),
         "nodes",
     )
     single = nodes.where("id = node").dropDuplicates(["id"])
     leaders = single.groupBy("group", "size").agg(F.min("id").alias("leader"))
     members = stored(single.select("id", "size", "group").join(leaders, ["group", "size"]).select("id", "size", "leader"), "members")
     entries = stored(
-        single.select("id", "size", F.explode("prefix").alias("shingle")).join(members.where("id = leader").select("id"), "id", "left_semi"), "prefixes"
+        single.select("id", "own", F.explode("prefix").alias("shingle")).join(members.where("id = leader").select("id"), "id", "left_semi"), "prefixes"
     )
-    pivots = entries.groupBy("shingle").agg(F.min_by("id", F.struct(F.xxhash64("id"), "id")).alias("pivot"), F.min_by("size", F.struct(F.xxhash64("id"), "id")).alias("pivot_size"), F.count("*").alias("n"))
+    pivots = entries.groupBy("shingle").agg(F.min_by("id", F.struct("own", F.xxhash64("id"), "id")).alias("pivot"), F.count("*").alias("n"))
     shared = stored(entries.join(pivots.where("n > 1"), "shingle"), "shared-prefixes")
 
-    to_pivot = shared.where((F.col("id") != F.col("pivot")) & _close_sizes(F.col("size"), F.col("pivot_size"), percent)).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     to_leader = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     text = docs.where("id is not null")
     equal = nodes.where("id != node").select(F.col("node").alias("a"), F.col("id").alias("b"))
-    links = stored(verified(to_pivot.distinct().unionByName(to_leader), single, text, n, percent).unionByName(equal), "links")
+    links = stored(verified(to_pivot.unionByName(to_leader), single, text, n, percent).unionByName(equal), "links")
     component = stored(connected(links), "components")
 
     # what is left: pairs of one shingle or one group in different components
     at = F.coalesce("component", "id").alias("component")
-    of = members.join(component, "id", "left").select("id", "size", "leader", at)
-    spread = shared.select("shingle", F.col("id").alias("leader")).join(of, "leader").select("shingle", "id", "size", "component")
-    spread = stored(spread.unionByName(of.select(F.xxhash64("leader", F.lit("group")).alias("shingle"), "id", "size", "component")), "spread")
+    of = members.join(component, "id", "left").select("id", "leader", at)
+    spread = shared.select("shingle", F.col("id").alias("leader")).join(of, "leader").select("shingle", "id", "component")
+    spread = stored(spread.unionByName(of.select(F.xxhash64("leader", F.lit("group")).alias("shingle"), "id", "component")), "spread")
     mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    open_ = stored(spread.join(mixed, "shingle"), "open")
-    a, b = (open_.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "component")]) for side in "ab")
-    rest = a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _close_sizes(F.col("size_a"), F.col("size_b"), percent))
-    rest = rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    open_ = stored(spread.join(mixed, "shingle").join(single.select("id", "size", "folded"), "id"), "open")
+    a, b = (open_.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "folded")]) for side in "ab")
+    apart = sum(F.bit_count(F.get("folded_a", F.lit(k)).bitwiseXOR(F.get("folded_b", F.lit(k)))) for k in range(FOLDED))
+    rest = a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _may_link(apart, percent))
+    rest = stored(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "open-pairs")
     more = stored(verified(rest, single, text, n, percent), "more-links")
     component = connected(links.unionByName(more)) if more.take(1) else component
     found = component.select(F.col("id").alias("of"), "component")

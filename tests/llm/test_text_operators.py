@@ -93,7 +93,7 @@ def test_near_duplicates_match_all_pairs(spark):
     texts = [None, "", " ", "one", "One", "a b c"]
     for _ in range(12):
         base = [f"w{draw.randrange(10**6)}" for _ in range(draw.choice([6, 40, 90]))]
-        for _ in range(draw.choice([1, 6])):
+        for _ in range(draw.choice([1, 6, 40])):
             copy = list(base)
             for _ in range(draw.randrange(4)):
                 copy[draw.randrange(len(copy))] = "changed"
