@@ -3,7 +3,9 @@
 1. ``learn_lexicon`` finds words, and stems shared by several words, that occur
    almost only in texts labelled toxic.
 2. ``fuzzy.FuzzyLexicon`` finds them in a text, also with one letter wrong. Words
-   that clean texts use are words of their own, never misspellings.
+   that clean texts use are words of their own, never misspellings. A misspelled
+   hit counts like an exact one at a fixed discount: texts to learn from hold too
+   few of them for a weight of their own.
 3. The words around each hit decide its weight: less inside quotation marks or
    after a verb of saying, more beside an address to the reader.
 4. A logistic regression turns the weighted hits of a text into a score.
@@ -34,6 +36,8 @@ ADDRESS = b"you your du dich dein tu toi ton vous t\xc3\xba eres".split()
 QUOTES = tuple(mark.encode() for mark in '"“”„«»')
 #: Weight of a quoted or reported hit, and of one beside an address; 1 otherwise.
 QUOTED, ADDRESSED = 0.25, 1.5
+#: Share of its weight that a misspelled hit keeps.
+MISSPELLED = 0.8
 
 #: Separators of ``LETTERS`` as a pattern over lower-cased text.
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -77,19 +81,19 @@ def _context_weight(words: Words, hit: int, first: int, last: int) -> float:
 
 
 def text_features(texts: pa.Array, terms: tuple[str, ...], clean: tuple[str, ...]) -> np.ndarray:
-    """Per text: log weight of exact hits, log weight of misspelled hits, and hits per word."""
+    """Per text: log weight of the hits, and hits per word."""
     lexicon = _lexicon(terms + clean)
-    out = np.zeros((len(texts), 3))
+    out = np.zeros((len(texts), 2))
     for row, _, data, offsets in slices(texts):
         words = split(data, offsets, LETTERS)
         term, distance = lexicon.match(words.data, words.start, words.end)
         hits = np.flatnonzero((term >= 0) & (term < len(terms)))
         for hit, of in zip(hits.tolist(), (np.searchsorted(words.first, hits, "right") - 1).tolist(), strict=True):
-            out[row + of, 1 if distance[hit] else 0] += _context_weight(words, hit, words.first[of], words.first[of + 1])
+            out[row + of, 0] += (MISSPELLED if distance[hit] else 1) * _context_weight(words, hit, words.first[of], words.first[of + 1])
         counts = np.diff(words.first)
         rows = out[row : row + len(counts)]
-        rows[:, 2] = np.minimum(1, 10 * rows[:, :2].sum(axis=1) / np.maximum(1, counts))
-    out[:, :2] = np.log1p(out[:, :2])
+        rows[:, 1] = np.minimum(1, 10 * rows[:, 0] / np.maximum(1, counts))
+    out[:, 0] = np.log1p(out[:, 0])
     return out
 
 
@@ -134,8 +138,8 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 5000) -> tuple[tuple[st
     # of stems that stand for the same words the longest stays; then no stem needs another below it
     terms = [t for t in terms if not any(o != t and o.startswith(t[:-1]) and best[o] >= 0.95 * best[t] for o in terms)]
     terms = [t for t in terms if not any(o != t and t.startswith(o[:-1]) for o in terms)]
-    terms += [t for t in best if not t.endswith("*") and not any(t.startswith(o[:-1]) for o in terms)]
-    terms = tuple(sorted(terms))
+    # a stem matches exactly only, so the words it covers stay: their misspellings are found through them
+    terms = tuple(sorted(terms + [t for t in best if not t.endswith("*")]))
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +160,7 @@ def fit_toxicity(docs: DataFrame, text_column: str = "text", label_column: str =
     terms, clean = learn_lexicon(labelled)
     if not terms:
         share = labelled.agg(F.avg("label")).first()[0] or 0.0
-        return ToxicityModel((), (), (0.0, 0.0, 0.0), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+        return ToxicityModel((), (), (0.0, 0.0), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:

@@ -137,7 +137,18 @@ def test_toxicity_on_unseen_texts(spark):
     model = toxicity.fit_toxicity(rows)
     tests = [text(1), text(0), "dreadfuo word1 nastines word2", "", None]
     scores = [r[0] for r in spark.createDataFrame([(t,) for t in tests], "text string").select(model.score(F.col("text"))).collect()]
-    assert scores[0] > 0.5 and max(scores[1], scores[3], scores[4]) < 0.5
+    assert min(scores[0], scores[2]) > 0.5 and max(scores[1], scores[3], scores[4]) < 0.5
+
+
+def test_misspelled_words_of_a_stem_count_as_toxic(spark):
+    draw = random.Random(6)
+    plain, toxic = [f"word{i}" for i in range(60)], ["dreadfulo", "dreadfula", "dreadfuli"]
+    rows = [(" ".join(draw.choices(plain, k=30) + draw.choices(toxic, k=3 * (i % 4 == 0)) + draw.choices(plain, k=5)), int(i % 4 == 0)) for i in range(240)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    assert any(t.endswith("*") for t in model.terms)
+    tests = ["word1 dreedfulo word2 draadfuli word3", "word1 word2 word3"]  # misspelled for the test
+    scores = [r[0] for r in spark.createDataFrame([(t,) for t in tests], "text string").select(model.score(F.col("text"))).collect()]
+    assert scores[0] > 0.5 > scores[1]
 
 
 def test_quality_rules_on_unseen_texts(spark):
