@@ -1,14 +1,15 @@
 """Text likelihood under a hidden Markov language model.
 
 A few latent states follow each other along a text, and each state has its own
-chances of word classes. The most frequent words are classes of their own; the
-others fall into a class by their last byte, within which a word has the chance
-``(count + 1) / (tokens + words + 1)``. One part of 1 is left for unknown words.
+chances of every word. The most frequent words are classes of their own. The
+others fall into a class by their last byte while the states form; the last pass
+then counts each of them in each state, and ``Vocabulary.within`` turns that into
+its chance within the class. A part is left for unknown words.
 
 Training sums Baum-Welch counts over all partitions, in windows of ``WINDOW``
 words. Scoring is exact: the scaled forward recursion runs over whole texts.
-Counts of rare words stay in a table and are joined, so nothing that grows with
-the vocabulary is sent to the tasks.
+Counts of rare words stay in a table and are joined to blocks of texts, so nothing
+that grows with the vocabulary is sent to all tasks.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payguard.llm.tables import stored
-from payguard.llm.words import gathered, slices, split
+from payguard.llm.words import SLICE, gathered, slices, split
 
 #: Latent states, words with a class of their own, words in a window, passes over the corpus.
 STATES, FREQUENT, WINDOW, PASSES = 6, 20_000, 64, 4
+#: Bytes of text that look up their rare words together.
+BLOCK = 1 << 22
 #: The token after the last word.
 END = np.uint64(0x5EED0E4D)
 
@@ -37,6 +40,7 @@ class Vocabulary:
     hashes: np.ndarray
     counts: np.ndarray
     class_totals: np.ndarray
+    class_words: np.ndarray
     tokens: int
     words: int
 
@@ -45,10 +49,21 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, 256 + at, last)
 
+    def within(self, classes: np.ndarray, seen: np.ndarray, class_seen: np.ndarray) -> np.ndarray:
+        """Chances, by state, of rare words within their classes.
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        ``seen`` has the counts of each word by state, ``class_seen`` those of each
+        class. Added to them is one count for each word of the class and one for
+        unknown words, shared out by ``count + 1``; so the chances sum to 1.
+        """
+        added = self.class_words[classes] + 1
+        share = (np.rint(seen.sum(axis=1)) + 1) / self.class_totals[classes]
+        return (seen + (added * share)[:, None]) / (class_seen[classes] + added[:, None])
+
+
+def _tokens(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """``(first row, hashes, last bytes, tokens per row)`` with the end token after every row."""
-    for row, _, data, offsets in slices(texts):
+    for row, _, data, offsets in slices(texts, size):
         words = split(data, offsets)
         places = words.first[1:]
         yield row, np.insert(words.hash, places, END), np.insert(words.data[words.end - 1], places, 0), np.diff(words.first) + 1
@@ -79,7 +94,7 @@ def vocabulary(counts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
         totals[row["last"]] -= row["n"], 1
     if not len(hashes):
         hashes, order, top = np.array([END]), np.zeros(1, int), [{"n": 0}]
-    return Vocabulary(hashes[order], np.array([row["n"] for row in top])[order], totals.sum(axis=1) + 1, int(tokens), int(words))
+    return Vocabulary(hashes[order], np.array([row["n"] for row in top])[order], totals.sum(axis=1) + 1, totals[:, 1], int(tokens), int(words))
 
 
 @dataclass(frozen=True)
@@ -91,7 +106,7 @@ class HiddenMarkov:
     emit: np.ndarray  # class, state
 
     def expected(self, classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of first states, steps and emissions over windows of texts with ``counts`` tokens."""
+        """Baum-Welch counts of first states and steps, and each token's chances of the states, over windows of texts with ``counts`` tokens."""
         begins = np.cumsum(counts) - counts
         parts = -(-counts // WINDOW)
         inner = gathered(np.zeros(len(parts), int), parts) * WINDOW
@@ -121,16 +136,19 @@ class HiddenMarkov:
                 steps += self.step * (forward[t - 1][:n].T @ ahead)
                 back = ahead @ self.step.T
         firsts += weights[start].sum(axis=0)
-        return firsts, steps, np.stack([np.bincount(classes, weights[:, k], minlength=len(self.emit)) for k in range(len(self.first))], axis=1)
+        return firsts, steps, weights
 
-    def log10(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def log10(self, classes: np.ndarray, counts: np.ndarray, within: np.ndarray | None = None) -> np.ndarray:
         """Base-10 log likelihood of whole texts with ``counts`` tokens each.
 
+        ``within`` has the chance of each token within its class, by state; 1 if left out.
+
         The forward recursion is linear, so every window has a matrix from the states
         before it to the states after it. All windows get theirs together, and the
         matrices of a text are then applied in turn.
         """
         k = len(self.first)
+        emitted = self.emit[classes] if within is None else self.emit[classes] * within
         begins = np.cumsum(counts) - counts
         parts = -(-counts // WINDOW)
         inner = gathered(np.zeros(len(parts), int), parts) * WINDOW
@@ -141,7 +159,7 @@ class HiddenMarkov:
             now = order[: int(np.searchsorted(-size[order], -t, "left"))]
             if not len(now):
                 break
-            moved = (matrix[now].reshape(-1, k) @ self.step).reshape(-1, k, k) * self.emit[classes[start[now] + t]][:, None, :]
+            moved = (matrix[now].reshape(-1, k) @ self.step).reshape(-1, k, k) * emitted[start[now] + t][:, None, :]
             total = moved.sum(axis=(1, 2))
             matrix[now], logs[now] = moved / total[:, None, None], logs[now] + np.log10(total)
         # the first step of a text starts from a state before it whose successors are ``first``
@@ -156,33 +174,53 @@ class HiddenMarkov:
         return out
 
 
-def fit(texts: DataFrame, words: Vocabulary, states: int = STATES, passes: int = PASSES, seed: int = 1) -> HiddenMarkov:
-    """Trains on every text of the column ``text``; each pass sums the counts of all partitions."""
+def _summed(weights: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of ``weights`` for each number from 0 to ``size - 1`` in ``by``."""
+    return np.stack([np.bincount(by, column, minlength=size) for column in weights.T], axis=1)
+
+
+def fit(texts: DataFrame, words: Vocabulary, states: int = STATES, passes: int = PASSES, seed: int = 1) -> tuple[HiddenMarkov, np.ndarray, DataFrame]:
+    """Trains on every text of the column ``text``; each pass sums the counts of all partitions.
+
+    Returns the model, the counts by state of the classes of rare words, and a table
+    ``word, s0, s1, ...`` with those of every rare word.
+    """
     classes = 256 + len(words.hashes)
     share = np.concatenate([words.class_totals, words.counts + 1.0])
     emit = share[:, None] * np.random.default_rng(seed).uniform(0.2, 1.8, (classes, states))
     step = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = HiddenMarkov(np.full(states, 1 / states), step, emit / emit.sum(axis=0))
-    for _ in range(passes):
+    columns = [f"s{k}" for k in range(states)]
+
+    def rows(numbers: np.ndarray, rare: bool, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(numbers), rare)), pa.array(numbers.view(np.int64)), *[pa.array(c.astype(np.float32)) for c in counts.T]], names=["rare", "word", *columns])
+
+    for left in reversed(range(passes)):
 
-        def count(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model, last_pass: bool = not left) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 + states + classes, states))
             for batch in batches:
                 for _, hashes, last, counts in _tokens(batch["text"]):
-                    first, step, emitted = model.expected(words.classes(hashes, last), counts)
-                    total += np.concatenate([first[None], step, emitted])
-            rows = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *[pa.array(total[rows, k]) for k in range(states)]], names=["row", *[f"s{k}" for k in range(states)]])
-
-        columns = [f"s{k}" for k in range(states)]
-        summed = texts.select("text").mapInArrow(count, "row long, " + ", ".join(f"{c} double" for c in columns)).groupBy("row").agg(*[F.sum(c).alias(c) for c in columns])
+                    of = words.classes(hashes, last)
+                    first, step, weights = model.expected(of, counts)
+                    total += np.concatenate([first[None], step, _summed(weights, of, classes)])
+                    if last_pass:
+                        found, place = np.unique(hashes[of < 256], return_inverse=True)
+                        yield rows(found, True, _summed(weights[of < 256], place, len(found)))
+            numbers = np.flatnonzero(total.any(axis=1))
+            yield rows(numbers, False, total[numbers])
+
+        summed = texts.select("text").mapInArrow(count, "rare boolean, word long, " + ", ".join(f"{c} float" for c in columns))
+        summed = summed.groupBy("rare", "word").agg(*[F.sum(c).cast("float" if not left else "double").alias(c) for c in columns])
+        if not left:
+            summed = stored(summed, "word-states")
         total = np.zeros((1 + states + classes, states))
-        for row in summed.collect():
+        for row in summed.where("not rare").drop("rare").collect():
             total[row[0]] = row[1:]
         emit = total[1 + states :] + 0.01 * share[:, None] / share.sum() * classes**0.5
         step, first = total[1 : 1 + states] + 0.1, total[0] + 0.1
         model = HiddenMarkov(first / first.sum(), step / step.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    return model
+    return model, total[1 + states :][:256], summed.where("rare").drop("rare")
 
 
 def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -193,37 +231,49 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     likelihood by add-one word counts without states. Rows that share an id are
     scored one by one. Without training texts all words are unknown.
     """
-    counts = stored(count_words(training), "word-counts")
-    words = vocabulary(counts)
-    model = fit(training, words)
-    every = np.log10(words.tokens + words.words + 1)
+    words = vocabulary(stored(count_words(training), "word-counts"))
+    model, class_seen, seen = fit(training, words)
+    every, states = np.log10(words.tokens + words.words + 1), len(model.first)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, hashes, last, n in _tokens(batch["text"]):
-                classes = words.classes(hashes, last)
-                likelihood = model.log10(classes, n)
-                rare, ends = classes < 256, np.cumsum(n)
-                seen = np.where(rare, 0, words.counts[np.maximum(0, classes - 256)])
-                of = np.repeat(np.arange(len(n)), n)
-                sums = [np.bincount(of, x, minlength=len(n)) for x in (np.log10(seen + 1.0), seen > 0, np.where(rare, np.log10(words.class_totals[classes * rare]), 0))]
-                offsets = np.concatenate([[0], np.cumsum(rare)[ends - 1]]).astype(np.int32)
+            for row, hashes, last, n in _tokens(batch["text"], BLOCK):
+                classes = words.classes(hashes, last).astype(np.int32)
+                rare, place = np.unique(hashes[classes < 256], return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["id"].slice(row, len(n)), pa.array(n), pa.array(sums[1].astype(np.int64)), pa.array(sums[0]), pa.array(likelihood - sums[2]),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rare].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), batch["id"].slice(row, len(n))),
+                        *[pa.array([x.tobytes()], pa.binary()) for x in (n.astype(np.int64), classes, place.astype(np.int32))],
+                        pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), pa.array(rare.view(np.int64))),
                     ],
-                    names=["id", "n_tokens", "known", "counted", "states", "rare"],
+                    names=["ids", "sizes", "classes", "places", "rare"],
+                )
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, sizes, classes, places, found in zip(*[batch[c] for c in ("ids", "sizes", "classes", "places", "found")], strict=True):
+                n, classes, places = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(classes.as_py(), np.int32), np.frombuffer(places.as_py(), np.int32)
+                counts = np.zeros((places.max(initial=-1) + 1, states))
+                if found.is_valid:
+                    at, *columns = found.values.flatten()
+                    counts[at.to_numpy()] = np.stack([c.to_numpy() for c in columns], axis=1)
+                rare = classes < 256
+                within, times = np.ones((len(classes), states)), words.counts[np.maximum(0, classes - 256)]
+                within[rare] = words.within(classes[rare], counts[places], class_seen)
+                times[rare] = np.rint(counts.sum(axis=1))[places]
+                of = np.repeat(np.arange(len(n)), n)
+                known, counted = (np.bincount(of, x, minlength=len(n)) for x in (times > 0, np.log10(times + 1.0)))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.values, pa.array(n), pa.array(known.astype(np.int64)), pa.array(np.full(len(n), words.tokens)), pa.array(counted - n * every), pa.array(model.log10(classes, n, within))],
+                    names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    measured = rows.mapInArrow(measure, f"id {kind}, n_tokens long, known long, counted double, states double, rare array<long>")
-    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "text-likelihoods")
-    rare = measured.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("more_known"))
-    more = F.coalesce("more", F.lit(0.0))
-    return measured.join(rare, "row", "left").select(
-        "id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
-        (F.col("counted") + more - F.col("n_tokens") * float(every)).alias("base_score"), (F.col("states") + more).alias("score"),
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    blocks = texts.mapInArrow(encode, f"ids array<{kind}>, sizes binary, classes binary, places binary, rare array<long>")
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    found = blocks.select("block", F.posexplode("rare").alias("place", "word")).join(seen, "word").groupBy("block")
+    found = found.agg(F.collect_list(F.struct("place", *[c for c in seen.columns if c != "word"])).alias("found"))
+    return blocks.drop("rare").join(found, "block", "left").mapInArrow(
+        measure, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

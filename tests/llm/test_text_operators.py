@@ -199,6 +199,21 @@ def test_likelihoods_learn_the_corpus(spark):
     assert rows[60].n_tokens == rows[61].n_tokens == 1 and rows[62].n_known == 1 and np.isfinite(rows[62].score)
 
 
+def test_rare_words_have_chances_of_their_own_in_each_state(spark):
+    """Two rare words with equal counts and last letters: the one that belongs to the topic of a text is likelier there."""
+    draw = random.Random(7)
+    many = [f"filler{i}" for i in range(markov.FREQUENT)]
+    texts = [" ".join(2 * many[i : i + 100]) for i in range(0, len(many), 100)]
+    for topic in "ab":
+        for i in range(300):
+            common = [f"{topic}{draw.randrange(8)}" for _ in range(40)]
+            texts.append(" ".join([*common[:20], f"rare{topic}{i}x", *common[20:]]))
+    tests = [f"{' '.join('a1 a2 a3 a4 a5'.split() * 3)} rare{topic}7x a6 a7 a1 a2" for topic in "ab"]
+    rows = {r.id: r for r in markov.score(documents(spark, tests), documents(spark, texts)).collect()}
+    assert rows[0].n_known == rows[1].n_known == rows[0].n_tokens
+    assert rows[0].base_score == pytest.approx(rows[1].base_score) and rows[0].score > rows[1].score + 0.1
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     vectors = np.random.default_rng(4).normal(size=(800, 16))
     vectors[100:140] = vectors[0]
