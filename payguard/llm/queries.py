@@ -8,10 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.catalog import read_table
-from payguard.llm import exact_dedup, main_text, markov, mixing, near_duplicates, neighbours, pieces, quality_rules, sharding, toxicity
+from payguard.llm import (
+    alignment,
+    chat,
+    exact_dedup,
+    hard_negatives,
+    main_text,
+    markov,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pieces,
+    quality_rules,
+    sharding,
+    toxicity,
+)
 from payguard.llm.tables import stored, training_row
 
 
+def tokenizer_folder() -> str:
+    """The folder of tokenizer files that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("set TOKENIZER_DIR to the folder of tokenizer files, or pass a path")
+    return folder
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Forty shards of ``documents`` with equal row counts and the same mixture of sources."""
     placed = sharding.interleaved_shards(read_table(spark, root, "documents"), shards=40)
@@ -79,7 +101,7 @@ def document_pieces(spark: SparkSession, root: str, model_path: str | None = Non
 
     The model defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
     """
-    model = pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = pieces.read_model(model_path or os.path.join(tokenizer_folder(), "piece_bpe_32k.model"))
     found = read_table(spark, root, "documents").select("doc_id", pieces.encode_checked(F.col("text"), model).alias("found"))
     return found.select("doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_pieces"), F.col("found.same").alias("round_trip"))
 
@@ -102,3 +124,30 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings")
     found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Five positives for every hundredth row of ``embeddings`` and five hard negatives for each.
+
+    Components count as whole 256ths. Rows with a null or non-finite component take no part.
+    """
+    wide = F.col("embedding").cast("array<double>")
+    fine = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform(wide, lambda x: F.floor(x * 256).cast("long"))
+    points = embeddings.where(fine).select(F.col("vec_id").alias("id"), "label", whole.alias("vector"))
+    return hard_negatives.hard_negatives(points, F.col("id") % 100 == 0)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What each formatted conversation reads back as."""
+    return chat.read_back(chat.format_turns(conversations))
+
+
+def document_alignments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document.
+
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` are read from ``folder``, by default TOKENIZER_DIR.
+    """
+    folder = folder or tokenizer_folder()
+    files = [pieces.read_model(os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(read_table(spark, root, "documents"), *files).withColumnRenamed("id", "doc_id")
