@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from payguard.schema import DOUBLE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, TRANSACTION_TEXT_SCHEMA
-from payguard.sources.messages import readable_object
+from payguard.schema import DOUBLE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_TEXT_SCHEMA
+from payguard.sources.messages import is_object, read_json
+
+NUMBERS_SCHEMA = T.StructType([T.StructField(c, T.DoubleType()) for c in DOUBLE_COLUMNS])
 
 CHECK_COLUMNS = ("check", "observed", "threshold", "passed")
 
@@ -37,13 +40,15 @@ def schema_checks(raw: DataFrame) -> DataFrame:
             F.array(
                 F.struct(
                     text.alias("_text"),
-                    F.from_json(text, TRANSACTION_SCHEMA).alias("_t"),
-                    F.from_json(text, TRANSACTION_TEXT_SCHEMA).alias("_s"),
+                    read_json(text, NUMBERS_SCHEMA).alias("_t"),
+                    read_json(text, TRANSACTION_TEXT_SCHEMA).alias("_s"),
                 )
             )
         )
     )
-    readable = readable_object(F.col("_text"))
+    readable = is_object(F.col("_s"), F.col("_text"))
+    parsed = parsed.select(readable.alias("_ok"), F.get("_t", F.lit(0)).alias("_t"), F.get("_s", F.lit(0)).alias("_s"))
+    readable = F.col("_ok")
 
     def wrong(name: str) -> Column:
         raw_text, typed = F.col(f"_s.{name}"), F.col(f"_t.{name}")

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payguard.catalog import read_table
 from payguard.config import StreamConfig
 from payguard.schema import DOUBLE_COLUMNS, MESSAGE_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# The transaction id of the element read behind each message.
+_END = "-- end of message --"
+_NOT_A_NUMBER = r"[:\[,]\s*[-+]?(NaN|INF|Infinity)"
+_ID_ONLY = T.StructType([T.StructField("transaction_id", T.StringType())])
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -61,14 +66,21 @@ def topic_options(config: StreamConfig) -> dict[str, str]:
     return options | config.kafka_options
 
 
-def readable_object(text: Column) -> Column:
-    """True when the whole of ``text`` is one JSON object.
+def read_json(text: Column, schema: T.StructType, options: dict[str, str] = JSON_OPTIONS) -> Column:
+    """``text`` read as the first of two array elements; the second one is ``_END``.
 
-    ``from_json`` alone stops at the closing brace and accepts single quotes and a
-    bare NaN. Read as the one element of an array, the text must be valid to its end.
+    Read alone, a message would end at its closing brace and whatever follows would be ignored.
     """
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<transaction_id: string>>", STRICT_JSON)
-    return F.coalesce((F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(), F.lit(False))
+    array = F.concat(F.lit("["), text, F.lit(f',{{"transaction_id":"{_END}"}}]'))
+    return F.from_json(array, T.ArrayType(schema), options)
+
+
+def is_object(read: Column, text: Column) -> Column:
+    """True when the whole of ``text``, read by ``read_json``, is one JSON object."""
+    whole = (F.size(read) == 2) & F.get(read, F.lit(0)).isNotNull() & (F.get(read, F.lit(1))["transaction_id"] == _END)
+    # "NaN" is a value of ours, but a bare NaN is not JSON; the second reading runs only where one may be.
+    strict = read_json(text, _ID_ONLY, JSON_OPTIONS | {"allowNonNumericNumbers": "false"})
+    return F.coalesce(whole & (~text.rlike(_NOT_A_NUMBER) | strict.isNotNull()), F.lit(False))
 
 
 def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -84,16 +96,16 @@ def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # below it, so each payload is parsed once instead of once per predicate.
     decoded = F.struct(
         text.alias("_text"),
-        F.from_json(text, TRANSACTION_SCHEMA).alias("_t"),
+        read_json(text, TRANSACTION_SCHEMA).alias("_read"),
         *[F.col(k).alias(f"message_{k}") for k in keep],
     )
     parsed = raw.select(F.inline(F.array(decoded)))
 
     def field(name: str) -> Column:
-        value = F.col(f"_t.{name}")
+        value = F.get("_read", F.lit(0))[name]
         return (F.when(F.abs(value) != float("inf"), value) if name in DOUBLE_COLUMNS else value).alias(name)
 
-    return parsed.filter(readable_object(F.col("_text"))).select(
+    return parsed.filter(is_object(F.col("_read"), F.col("_text"))).select(
         *[field(name) for name in TRANSACTION_COLUMNS],
         *[F.col(f"message_{k}") for k in keep],
     )

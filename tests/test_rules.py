@@ -120,6 +120,9 @@ PAYLOADS = [
     ('{"transaction_id": "i", "amount": NaN}', "drop"),
     ('{"transaction_id": "j"} and more', "drop"),
     ('{"transaction_id": "k"}, {"transaction_id": "l"}', "drop"),
+    ('{"transaction_id": "n"}] trailing', "drop"),
+    ('{"transaction_id": "o"},{}] trailing', "drop"),
+    ('{"transaction_id": "p", "merchant_name": "a: NaN"}', "p"),
     ('"{}"', "drop"),
     ("null", "drop"),
     ('{"transaction_id": "m", "amount": "Infinity", "latitude": "-Infinity"}', "m"),
@@ -145,6 +148,11 @@ def test_parse_messages(spark):
     assert kept.count() == len([e for e in expected_rows if e is not None])
 
 
+def test_messages_are_decoded_in_two_calls_at_most(spark, small):
+    plan = messages.parsed_transactions(messages.read_messages(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2
+
+
 def test_topic_options():
     config = StreamConfig(bootstrap_servers="broker:9092", max_offsets_per_trigger=5, kafka_options={"startingOffsets": "earliest"})
     assert messages.topic_options(config) == {
