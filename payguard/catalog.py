@@ -62,3 +62,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/payguard/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared root and read back.
+
+    Steps that use it several times neither repeat the work nor depend on the executors that did it.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

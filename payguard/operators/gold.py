@@ -43,20 +43,19 @@ def fraud_aggregates(scored: DataFrame, grain: str = "hour") -> DataFrame:
     )
 
 
-def customer_risk_scores(scored: DataFrame, days: int = 30) -> DataFrame:
-    """Per account and active UTC day, trailing ``days``-day counts and risk.
-
-    Rows are first reduced to one row per (account, day) map-side; the
-    trailing window then runs over those daily rows, so even the busiest
-    account contributes at most one row per day to its window partition.
-    """
+def account_days(scored: DataFrame) -> DataFrame:
+    """Row and suspect counts and the sum and maximum of risk scores per account and UTC day."""
     keyed = scored.filter(F.col("account_id").isNotNull() & F.col("event_time").isNotNull())
-    daily = keyed.groupBy("account_id", utc_date(F.col("event_time")).alias("as_of_date")).agg(
+    return keyed.groupBy("account_id", utc_date(F.col("event_time")).alias("as_of_date")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_fraud_suspect")).alias("s"),
         F.sum("risk_score").alias("r"),
         F.max("risk_score").alias("m"),
     )
+
+
+def trailing_risk(daily: DataFrame, days: int = 30) -> DataFrame:
+    """Trailing ``days``-day counts and risk per account and active day, from ``account_days``."""
     trailing = Window.partitionBy("account_id").orderBy(F.unix_date("as_of_date")).rangeBetween(-(days - 1), 0)
     return daily.select(
         "account_id",
@@ -68,6 +67,16 @@ def customer_risk_scores(scored: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def customer_risk_scores(scored: DataFrame, days: int = 30) -> DataFrame:
+    """Per account and active UTC day, trailing ``days``-day counts and risk.
+
+    Rows are first reduced to one row per (account, day) map-side; the
+    trailing window then runs over those daily rows, so even the busiest
+    account contributes at most one row per day to its window partition.
+    """
+    return trailing_risk(account_days(scored), days)
+
+
 def regulatory_reports(scored: DataFrame) -> DataFrame:
     """Counts and exact amounts, total and suspect, per UTC day, country and currency."""
     suspect = F.col("is_fraud_suspect")

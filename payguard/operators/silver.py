@@ -30,8 +30,8 @@ def _clean_text(c: Column) -> Column:
 def cleanse(parsed: DataFrame) -> DataFrame:
     """Trim text, turn blanks into nulls, upper-case codes, add UTC event time and date.
 
-    The transaction id and the doubles (NaN included) are kept as they are;
-    cleansing a cleansed row changes nothing.
+    The transaction id, the doubles (NaN included) and columns that are not part of a
+    transaction are kept as they are; cleansing a cleansed row changes nothing.
     """
     cols = []
     for name in TRANSACTION_COLUMNS:
@@ -42,7 +42,7 @@ def cleanse(parsed: DataFrame) -> DataFrame:
             cols.append(F.upper(_clean_text(c)).alias(name))
         else:
             cols.append(_clean_text(c).alias(name))
-    cleaned = parsed.select(*cols)
+    cleaned = parsed.select(*cols, *[c for c in parsed.columns if c not in CLEANSED_COLUMNS])
     t = parse_event_time(F.col("timestamp"))
     return cleaned.select("*", t.alias("event_time"), utc_date(t).alias("transaction_date"))
 
@@ -66,6 +66,16 @@ def latest_rank(df: DataFrame) -> Column:
     )
 
 
+def upsert_rank(df: DataFrame, side: Column) -> Column:
+    """Latest event time first (null times last), then the later ``side``, then a fixed choice.
+
+    The fixed choice is by a hash of the row and then the row itself, so the same
+    inputs always keep the same row and a repeated upsert changes nothing.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.col("event_time").isNotNull(), F.col("event_time"), side, F.xxhash64(*cols), F.struct(*cols))
+
+
 def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` into ``existing``: one row per transaction id.
 
@@ -74,34 +84,29 @@ def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     same batch changes nothing.
     """
     cols = existing.columns
-    both = existing.select(*cols, F.lit(0).alias("_side")).unionByName(
-        incoming.select(*cols, F.lit(1).alias("_side"))
-    )
-    # Remaining ties break on a hash of the row and then the row itself, so
-    # the same inputs always keep the same row and a repeated upsert is a no-op.
-    rank = F.struct(
-        F.col("event_time").isNotNull(),
-        F.col("event_time"),
-        F.col("_side"),
-        F.xxhash64(*[F.col(c) for c in cols]),
-        F.struct(*[F.col(c) for c in cols]),
-    )
-    return latest_per_id(both, rank).drop("_side")
+    both = existing.select(*cols, F.lit(0).alias("_side")).unionByName(incoming.select(*cols, F.lit(1).alias("_side")))
+    return latest_per_id(both, upsert_rank(existing, F.col("_side"))).drop("_side")
 
 
-def affected_dates(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Dates whose partitions an upsert of ``incoming`` rewrites.
+ARRIVAL = ("message_timestamp", "message_partition", "message_offset")
 
-    Those of the incoming rows, and those holding an existing row whose id
-    comes in again (the winner may move to another date).
+
+def arrival_rank() -> Column:
+    """Latest event time first (null times last), then the message that arrived last."""
+    return F.struct(F.col("event_time").isNotNull(), F.col("event_time"), *ARRIVAL)
+
+
+def winning_rows(existing: DataFrame, incoming: DataFrame, rank: Column, ties_win: bool = False) -> DataFrame:
+    """Incoming rows that take their id's place, with the date of the row they replace.
+
+    ``incoming`` has one row per transaction id, ``existing`` too; ``old_date`` is null and
+    ``is_new`` true where the id had no row. Of ``existing`` only the ids, dates and columns
+    of ``rank`` are read.
     """
-    ids = incoming.select("transaction_id").distinct()
-    touched = existing.select("transaction_id", "transaction_date").join(ids, "transaction_id", "left_semi")
-    return (
-        incoming.select("transaction_date")
-        .unionByName(touched.select("transaction_date"))
-        .distinct()
-    )
+    old = existing.select(F.col("transaction_id").alias("_id"), F.col("transaction_date").alias("old_date"), rank.alias("_old"))
+    joined = incoming.withColumn("_new", rank).join(old, F.col("transaction_id") == F.col("_id"), "left")
+    better = F.col("_id").isNull() | (F.col("_new") >= F.col("_old") if ties_win else F.col("_new") > F.col("_old"))
+    return joined.where(better).select(*incoming.columns, "old_date", F.col("_id").isNull().alias("is_new"))
 
 
 def _place_cells(places: DataFrame, max_km: float, cell_deg: float) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.operators import history, rules
+from payguard.catalog import read_table
+from payguard.operators import backtest, history, rules
+from payguard.operators.model import training_labels
+from payguard.operators.silver import utc_date
 from payguard.plans.rules import parsed
 
 
@@ -78,3 +81,26 @@ def home_distance(spark: SparkSession, root: str) -> DataFrame:
     return history.home_distance(parsed(spark, root)).select(
         "transaction_id", "account_id", "home_city", "home_lat", "home_lon", "home_km", "far_from_home"
     )
+
+
+def account_velocity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and UTC day, the most rows within the closed 5 minutes up to any of its rows."""
+    rows = features(spark, root).where("account_id is not null and event_time is not null")
+    return rows.groupBy("account_id", utc_date(F.col("event_time")).alias("activity_date")).agg(
+        F.max("txn_count_window").alias("peak_count_5min")
+    )
+
+
+def confirmed_fraud(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of transactions whose latest report says fraud."""
+    return training_labels(read_table(spark, root, "fraud_labels")).where("is_fraud").select("transaction_id")
+
+
+def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and unshared catches of every fraud rule."""
+    return backtest.rule_backtest(history_scoring(spark, root), confirmed_fraud(spark, root))
+
+
+def compromise_points(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants that defrauded accounts used in the 30 days before their first fraud."""
+    return backtest.compromise_points(history.with_event_time(parsed(spark, root)), confirmed_fraud(spark, root))

@@ -451,3 +451,84 @@ SELECT a.partition, a.newest_arrival, e.newest_event_time,
   coalesce(age_seconds > 300, true) AS stale
 FROM a LEFT JOIN e USING (partition)
 """
+
+_AFTER = ", ".join(f"after.{c} AS {c}" for c in TRANSACTION_COLUMNS[1:])
+_COLUMNS = ", ".join(TRANSACTION_COLUMNS)
+_CHANGES = """
+SELECT DISTINCT lsn, op, ts_ms, after,
+  CASE WHEN after IS NULL THEN before.transaction_id ELSE after.transaction_id END AS id
+FROM txn_changes
+WHERE CASE WHEN after IS NULL THEN before.transaction_id ELSE after.transaction_id END IS NOT NULL
+"""
+
+LEDGER_HISTORY = f"""
+WITH v AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms, lsn) AS until FROM ({_CHANGES}))
+SELECT lsn, id AS transaction_id, {_AFTER}, make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to
+FROM v WHERE op <> 'd'
+"""
+
+# The starting row of an id with several equally late messages is the one that arrived last.
+CDC_APPLY_STREAM = f"""
+WITH m AS (
+  SELECT timestamp AS arrived, partition, "offset", CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM txn_messages
+), p AS (
+  SELECT arrived, partition, "offset", {_FIELDS} FROM m WHERE json_type(j) = 'OBJECT'
+), t AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+    ORDER BY {EVENT_TIME_EXPR} DESC NULLS LAST, arrived DESC, partition DESC, "offset" DESC) AS k
+  FROM p WHERE transaction_id IS NOT NULL
+), c AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC) AS k FROM ({_CHANGES})
+)
+SELECT {_COLUMNS}, NULL::BIGINT AS last_lsn FROM t WHERE k = 1 AND transaction_id NOT IN (SELECT id FROM c)
+UNION ALL
+SELECT id AS transaction_id, {_AFTER}, lsn AS last_lsn FROM c WHERE k = 1 AND op <> 'd'
+"""
+
+# Exact percentiles; the job may differ from them in hours of 1,000 rows and more.
+DETECTION_LATENCY_STREAM = """
+WITH l AS (
+  SELECT date_trunc('hour', processed_at) AS hour_start, (epoch_us(processed_at) - epoch_us(event_time)) / 1e6 AS latency
+  FROM alert_log WHERE event_time IS NOT NULL
+)
+SELECT hour_start, count(*) AS rows, quantile_disc(latency, 0.5) AS p50_seconds, quantile_disc(latency, 0.99) AS p99_seconds,
+  quantile_disc(latency, 0.99) > 5 AS breach
+FROM l GROUP BY hour_start
+"""
+
+ACCOUNT_VELOCITY_DAILY = f"""
+SELECT account_id, event_time::DATE AS activity_date, max(txn_count_window) AS peak_count_5min
+FROM ({VELOCITY_WINDOW}) WHERE account_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+"""
+
+_FRAUD = f"SELECT transaction_id FROM ({TRAINING_LABELS}) WHERE is_fraud"
+
+COMPROMISE_POINTS = f"""
+WITH t AS (SELECT * FROM ({_TIMED}) WHERE account_id IS NOT NULL AND event_time IS NOT NULL),
+f AS (SELECT account_id, min(event_time) AS first FROM t WHERE transaction_id IN ({_FRAUD}) GROUP BY account_id)
+SELECT merchant_name, count(DISTINCT account_id) AS accounts,
+  count(DISTINCT CASE WHEN event_time >= first - INTERVAL 720 HOUR AND event_time < first THEN account_id END) AS defrauded_before,
+  defrauded_before / accounts AS defrauded_share
+FROM t LEFT JOIN f USING (account_id) WHERE merchant_name IS NOT NULL GROUP BY merchant_name
+"""
+
+RULE_BACKTEST = f"""
+WITH fired AS (
+  SELECT transaction_id, 'velocity_flag' AS rule FROM ({SCORED}) WHERE velocity_flag
+  UNION SELECT transaction_id, 'amount_flag' FROM ({SCORED}) WHERE amount_flag
+  UNION SELECT transaction_id, 'geo_flag' FROM ({SCORED}) WHERE geo_flag
+  UNION SELECT transaction_id, 'HIGH_VELOCITY' FROM ({VELOCITY_WINDOW}) WHERE high_velocity
+  UNION SELECT transaction_id, 'GEO_IMPOSSIBLE' FROM ({GEO_IMPOSSIBLE}) WHERE geo_impossible
+  UNION SELECT transaction_id, 'AMOUNT_ANOMALY' FROM ({AMOUNT_ZSCORE}) WHERE amount_anomaly
+), counted AS (
+  SELECT *, transaction_id IN ({_FRAUD}) AS fraud, count(*) OVER (PARTITION BY transaction_id) AS rules FROM fired
+), total AS (
+  SELECT count(DISTINCT transaction_id) AS frauds FROM ({PARSED}) WHERE transaction_id IN ({_FRAUD})
+), names AS (
+  SELECT unnest(['velocity_flag', 'amount_flag', 'geo_flag', 'HIGH_VELOCITY', 'GEO_IMPOSSIBLE', 'AMOUNT_ANOMALY']) AS rule
+)
+SELECT rule, count(transaction_id) AS flagged, count_if(fraud) AS tp, count_if(fraud AND rules = 1) AS sole_tp,
+  CASE WHEN count(transaction_id) > 0 THEN count_if(fraud) / count(transaction_id) END AS precision,
+  CASE WHEN any_value(frauds) > 0 THEN count_if(fraud) / any_value(frauds) END AS recall
+FROM names LEFT JOIN counted USING (rule), total GROUP BY rule
+"""

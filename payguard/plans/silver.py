@@ -8,7 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.catalog import read_table, run_folder
+from payguard.catalog import read_table, run_folder, written
+from payguard.dated_tables import Change, DatedTables
 from payguard.functions.money import money_sum
 from payguard.functions.time import event_time as parse_event_time
 from payguard.operators import layout, quality, silver
@@ -149,9 +150,9 @@ def erasure_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Current transactions from the change log."""
-    current = changes.current_transactions(read_table(spark, root, "txn_changes"))
-    return current.select(
+    """The transactions table that the change log leaves, written and read back."""
+    states = changes.last_states(changes.change_states(read_table(spark, root, "txn_changes")))
+    return changes.after_rows(written(states, "transactions")).select(
         "transaction_id",
         "account_id",
         "amount",
@@ -166,6 +167,11 @@ def cdc_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every core-banking transaction with the time it was valid."""
+    return changes.versions(read_table(spark, root, "txn_changes"))
+
+
 def bronze_partitioned_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write bronze partitioned by UTC event year/month/day and read it back."""
     out = out or run_folder(spark, "bronze")
@@ -314,25 +320,29 @@ def quality_reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def upsert_partitions(spark: SparkSession, table: str, incoming: DataFrame, staging: str | None = None) -> list:
-    """Upsert ``incoming`` into the date-partitioned table at ``table``.
+def place_winners(tables: DatedTables, name: str, winners: DataFrame) -> Change:
+    """The change that puts the rows of ``operators.silver.winning_rows`` in place.
+
+    ``winners`` must be stored, as it is read several times. Only the dates of the
+    winning rows and of the rows they replace are rewritten; there is at most one per
+    calendar day, so their list is short.
+    """
+    rows = winners.drop("old_date", "is_new")
+    both = F.when(F.col("is_new"), F.array("transaction_date")).otherwise(F.array("transaction_date", "old_date"))
+    days = {r[0] for r in winners.select(F.explode(both.cast("array<string>"))).distinct().collect()}
+    kept = tables.read(name, rows.schema, days).join(winners.select("transaction_id"), "transaction_id", "left_anti")
+    return tables.write(name, kept.unionByName(rows), "transaction_date", days, folders=True)
+
+
+def upsert_table(tables: DatedTables, name: str, incoming: DataFrame) -> frozenset[str | None]:
+    """Upsert cleansed rows into a table of one row per transaction id; returns the dates rewritten.
 
-    Only the affected transaction_date partitions are read and rewritten
-    (dynamic partition overwrite). The affected dates, at most one per
-    calendar day, are gathered first so the read prunes every other
-    partition; the merged rows are staged because a table cannot be
-    overwritten while it is being read. Returns the affected dates.
+    The latest event time wins, a null time loses to any time, and on equal times an
+    incoming row beats an existing one.
     """
-    staging = staging or run_folder(spark, "upsert-staging")
-    existing = spark.read.parquet(table)
-    dates = [r[0] for r in silver.affected_dates(existing, incoming).collect()]
-    known = [d for d in dates if d is not None]
-    in_dates = F.col("transaction_date").isin(known) if known else F.lit(False)
-    if None in dates:
-        in_dates = in_dates | F.col("transaction_date").isNull()
-    touched = existing.filter(in_dates)
-    merged = silver.upsert(touched, incoming.select(*existing.columns))
-    merged.hint("rebalance", "transaction_date").write.partitionBy("transaction_date").parquet(staging)
-    writer = spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("transaction_date").parquet(table)
-    return dates
+    unique = silver.latest_per_id(incoming, silver.latest_rank(incoming))
+    rank = F.struct(F.col("event_time").isNotNull(), F.col("event_time"))
+    winners = silver.winning_rows(tables.read(name, incoming.schema), unique, rank, ties_win=True)
+    change = place_winners(tables, name, written(winners, "upsert-winners"))
+    tables.commit([change])
+    return change.days

@@ -6,8 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from payguard.dated_tables import DatedTables
 from payguard.functions.geo import haversine_km
 from payguard.operators import layout, silver
+from payguard.plans.silver import upsert_table
 from payguard.sources import avro, changes
 from tests.helpers import txn, txn_frame
 
@@ -54,25 +56,38 @@ def test_upsert_rules_and_idempotence(spark):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
-def test_upsert_partitions_rewrites_only_affected_dates(spark):
-    from payguard.plans.silver import upsert_partitions
-
-    folder = tempfile.mkdtemp(prefix="run-")
-    table = os.path.join(folder, "t")
+def test_upsert_rewrites_only_affected_dates_and_empties_dates(spark):
+    tables = DatedTables.create(spark, tempfile.mkdtemp(prefix="run-"))
     existing = _clean_rows(spark, [
         txn(transaction_id="a", amount=1.0, timestamp="2025-01-01T00:00:00Z"),
         txn(transaction_id="b", amount=1.0, timestamp="2025-01-02T00:00:00Z"),
-        txn(transaction_id="z", amount=1.0, timestamp="2025-01-02T05:00:00Z"),
         txn(transaction_id="c", amount=1.0, timestamp="2025-01-03T00:00:00Z"),
+        txn(transaction_id="n", amount=1.0),
+    ])
+    upsert_table(tables, "t", existing)
+    before = tables.read("t", existing.schema)
+    incoming = _clean_rows(spark, [
+        txn(transaction_id="b", amount=2.0, timestamp="2025-01-05T00:00:00Z"),
+        txn(transaction_id="c", amount=3.0, timestamp="2025-01-03T00:00:00Z"),
+        txn(transaction_id="a", amount=9.0),
     ])
-    existing.write.partitionBy("transaction_date").parquet(table)
-    untouched = sorted(os.listdir(os.path.join(table, "transaction_date=2025-01-03")))
-    incoming = _clean_rows(spark, [txn(transaction_id="b", amount=2.0, timestamp="2025-01-05T00:00:00Z")])
-    dates = set(upsert_partitions(spark, table, incoming, os.path.join(folder, "stage")))
-    assert dates == {dt.date(2025, 1, 2), dt.date(2025, 1, 5)}
-    assert sorted(os.listdir(os.path.join(table, "transaction_date=2025-01-03"))) == untouched
-    got = {r.transaction_id: r.amount for r in spark.read.parquet(table).collect()}
-    assert got == {"a": 1.0, "b": 2.0, "z": 1.0, "c": 1.0}
+    assert upsert_table(tables, "t", incoming) == {"2025-01-02", "2025-01-05", "2025-01-03"}
+    assert tables.read("t", existing.schema, {"2025-01-02"}).count() == 0
+    assert tables.read("t", existing.schema, {"2025-01-05", None}).count() == 2
+    want = {"a": 1.0, "b": 2.0, "c": 3.0, "n": 1.0}
+    assert {r.transaction_id: r.amount for r in tables.read("t", existing.schema).collect()} == want
+    assert before.count() == 4 and before.where("amount = 1").count() == 4  # what was opened before stays readable
+    upsert_table(tables, "t", incoming)
+    assert {r.transaction_id: r.amount for r in tables.read("t", existing.schema).collect()} == want
+
+
+def test_an_interrupted_change_is_not_visible(spark):
+    tables = DatedTables.create(spark, tempfile.mkdtemp(prefix="run-"))
+    rows = _clean_rows(spark, [txn(transaction_id="a", timestamp="2025-01-01T00:00:00Z")])
+    change = tables.write("t", rows, "transaction_date", {"2025-01-01"})
+    assert tables.read("t", rows.schema).count() == 0
+    tables.commit([change], note="first")
+    assert tables.read("t", rows.schema).count() == 1 and tables.note == "first"
 
 
 def test_reverse_geocode_matches_brute_force(spark):
