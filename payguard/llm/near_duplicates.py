@@ -63,7 +63,7 @@ def common_cells(docs: DataFrame, n: int) -> frozenset[int]:
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``id, size, own, prefix, sketch, folded, whole`` per row of ``id, text``: see the module.
+    """``id, size, own, prefix, sketch, whole`` per row of ``id, text``: see the module.
 
     ``own`` is the share of shingles that are not common, ``whole`` a hash of the set.
     """
@@ -72,7 +72,7 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, owns, prefixes, sketches, folded, whole = [], [], [], [], [], []
+            sizes, owns, prefixes, sketches, whole = [], [], [], [], []
             for shingles in _shingles(batch["text"], n):
                 size = len(shingles)
                 often = common[(shingles >> np.uint64(46)).astype(np.int64)]
@@ -83,14 +83,19 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 parts = max(64 * FOLDED, 1 << (size - 1).bit_length() if size else 0)
                 odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                folded.append(np.bitwise_xor.reduce(sketches[-1].reshape(-1, FOLDED), axis=0))
                 whole.append(int(np.bitwise_xor.reduce(shingles * np.uint64(0x9E3779B97F4A7C15))) >> 1 if size else 0)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(owns, pa.float64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(folded, pa.list_(pa.int64())), pa.array(whole, pa.int64())],
-                names=["id", "size", "own", "prefix", "sketch", "folded", "whole"],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(owns, pa.float64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(whole, pa.int64())],
+                names=["id", "size", "own", "prefix", "sketch", "whole"],
             )
 
-    return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, size long, own double, prefix array<long>, sketch array<long>, folded array<long>, whole long")
+    return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, size long, own double, prefix array<long>, sketch array<long>, whole long")
+
+
+def _folded(sketch: Column, word: int) -> Column:
+    """Word ``word`` of a sketch folded to ``FOLDED`` words; most sketches have no more."""
+    words = F.filter(sketch, lambda _, i: i % FOLDED == word)
+    return F.when(F.size(sketch) == FOLDED, F.get(sketch, F.lit(word))).otherwise(F.aggregate(words, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)))
 
 
 def _may_link(apart: Column, percent: int) -> Column:
@@ -136,33 +141,33 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """``id, size, component`` for every row: its number of shingles and the smallest id that links lead to.
 
     A text of fewer than ``n`` words is one shingle; a null text or one without
-    words has none and links with nothing. Rows that share an id are one text to
-    the links. A row with a null id has a null component.
+    words has none and links with nothing. Rows that share an id share a component,
+    which every one of their texts can link. A row with a null id has a null component.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = stored(signatures(docs, n, percent), "signatures")
     known = rows.where("id is not null and size > 0")
     # texts with equal sets are one node, named by its smallest id
-    copies = known.groupBy("whole", "size").agg(F.min("id").alias("node"))
-    nodes = stored(
-        known.join(copies.withColumnRenamed("size", "of_size"), (known["whole"] == copies["whole"]) & (F.col("size") == F.col("of_size")))
-        .select("id", "node", "size", "own", F.xxhash64("prefix").alias("group"), "prefix", "sketch", "folded"),
-        "nodes",
-    )
-    single = nodes.where("id = node").dropDuplicates(["id"])
+    small = known.select("id", "size", "whole", F.xxhash64("prefix").alias("group"))
+    copies = small.groupBy("whole", "size").agg(F.min("id").alias("node"))
+    nodes = stored(small.join(copies, ["whole", "size"]).select("id", "node", "size", "group"), "nodes")
+    single = nodes.where("id = node")
     leaders = single.groupBy("group", "size").agg(F.min("id").alias("leader"))
-    members = stored(single.select("id", "size", "group").join(leaders, ["group", "size"]).select("id", "size", "leader"), "members")
-    entries = stored(
-        single.select("id", "own", F.explode("prefix").alias("shingle")).join(members.where("id = leader").select("id"), "id", "left_semi"), "prefixes"
+    members = stored(single.join(leaders, ["group", "size"]).select("id", "size", "leader"), "members")
+    # texts with the smallest share of own shingles come first, equal ones in a random order
+    rank = F.shiftleft((F.col("own") * 32767).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64("id"), 16))
+    leading = known.join(members.where("id = leader").select("id"), "id", "left_semi")
+    entries = stored(leading.select("id", rank.alias("rank"), F.explode("prefix").alias("shingle")), "prefixes")
+    pivots = entries.groupBy("shingle").agg(F.min(F.struct("rank", "id")).alias("first"), F.max("id").alias("last"), F.min("id").alias("least"))
+    shared = stored(
+        entries.select("id", "shingle").join(pivots.where("least < last").select("shingle", F.col("first.id").alias("pivot")), "shingle"), "shared-prefixes"
     )
-    pivots = entries.groupBy("shingle").agg(F.min_by("id", F.struct("own", F.xxhash64("id"), "id")).alias("pivot"), F.count("*").alias("n"))
-    shared = stored(entries.join(pivots.where("n > 1"), "shingle"), "shared-prefixes")
 
     to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     to_leader = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     text = docs.where("id is not null")
     equal = nodes.where("id != node").select(F.col("node").alias("a"), F.col("id").alias("b"))
-    links = stored(verified(to_pivot.unionByName(to_leader), single, text, n, percent).unionByName(equal), "links")
+    links = stored(verified(to_pivot.unionByName(to_leader), known, text, n, percent).unionByName(equal), "links")
     component = stored(connected(links), "components")
 
     # what is left: pairs of one shingle or one group in different components
@@ -171,12 +176,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spread = shared.select("shingle", F.col("id").alias("leader")).join(of, "leader").select("shingle", "id", "component")
     spread = stored(spread.unionByName(of.select(F.xxhash64("leader", F.lit("group")).alias("shingle"), "id", "component")), "spread")
     mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    open_ = stored(spread.join(mixed, "shingle").join(single.select("id", "size", "folded"), "id"), "open")
+    folded = F.array(*[_folded(F.col("sketch"), k) for k in range(FOLDED)])
+    open_ = stored(spread.join(mixed, "shingle").join(known.select("id", "size", folded.alias("folded")), "id"), "open")
     a, b = (open_.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "folded")]) for side in "ab")
     apart = sum(F.bit_count(F.get("folded_a", F.lit(k)).bitwiseXOR(F.get("folded_b", F.lit(k)))) for k in range(FOLDED))
     rest = a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _may_link(apart, percent))
     rest = stored(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "open-pairs")
-    more = stored(verified(rest, single, text, n, percent), "more-links")
+    more = stored(verified(rest, known, text, n, percent), "more-links")
     component = connected(links.unionByName(more)) if more.take(1) else component
     found = component.select(F.col("id").alias("of"), "component")
     return rows.select("id", "size").join(found, F.col("id") == F.col("of"), "left").select("id", "size", F.coalesce("component", "id").alias("component"))
