@@ -29,6 +29,8 @@ from payguard.llm.words import SLICE, gathered, slices, split
 STATES, FREQUENT, WINDOW, PASSES = 6, 20_000, 64, 4
 #: Bytes of text that look up their rare words together.
 BLOCK = 1 << 22
+#: Counts by state travel as whole numbers of this part of a token.
+PARTS = 1000
 #: The token after the last word.
 END = np.uint64(0x5EED0E4D)
 
@@ -155,15 +157,18 @@ class HiddenMarkov:
         start, size = np.repeat(begins, parts) + inner, np.minimum(WINDOW, np.repeat(counts, parts) - inner)
         order = np.argsort(-size, kind="stable")
         matrix, logs = np.broadcast_to(np.eye(k), (len(start), k, k)).copy(), np.zeros(len(start))
+        opens = np.isin(start, begins)  # the first token of a text has no step before it
         for t in range(WINDOW):
             now = order[: int(np.searchsorted(-size[order], -t, "left"))]
             if not len(now):
                 break
-            moved = (matrix[now].reshape(-1, k) @ self.step).reshape(-1, k, k) * emitted[start[now] + t][:, None, :]
+            moved = (matrix[now].reshape(-1, k) @ self.step).reshape(-1, k, k)
+            if t == 0:
+                moved[opens[now]] = np.eye(k)
+            moved *= emitted[start[now] + t][:, None, :]
             total = moved.sum(axis=(1, 2))
             matrix[now], logs[now] = moved / total[:, None, None], logs[now] + np.log10(total)
-        # the first step of a text starts from a state before it whose successors are ``first``
-        before = np.broadcast_to(self.first @ np.linalg.pinv(self.step), (len(counts), k)).copy()
+        before = np.broadcast_to(self.first, (len(counts), k)).copy()
         out, base = np.zeros(len(counts)), np.cumsum(parts) - parts
         for p in range(int(parts.max(initial=0))):
             on = np.flatnonzero(parts > p)
@@ -183,7 +188,7 @@ def fit(texts: DataFrame, words: Vocabulary, states: int = STATES, passes: int =
     """Trains on every text of the column ``text``; each pass sums the counts of all partitions.
 
     Returns the model, the counts by state of the classes of rare words, and a table
-    ``word, s0, s1, ...`` with those of every rare word.
+    ``word, s0, s1, ...`` with those of every rare word, in ``PARTS`` of a token.
     """
     classes = 256 + len(words.hashes)
     share = np.concatenate([words.class_totals, words.counts + 1.0])
@@ -193,7 +198,10 @@ def fit(texts: DataFrame, words: Vocabulary, states: int = STATES, passes: int =
     columns = [f"s{k}" for k in range(states)]
 
     def rows(numbers: np.ndarray, rare: bool, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(numbers), rare)), pa.array(numbers.view(np.int64)), *[pa.array(c.astype(np.float32)) for c in counts.T]], names=["rare", "word", *columns])
+        whole = np.rint(counts * PARTS).astype(np.int64)
+        if rare:  # the parts of a word add up to its number of tokens
+            whole[np.arange(len(whole)), whole.argmax(axis=1)] += PARTS * np.rint(counts.sum(axis=1)).astype(np.int64) - whole.sum(axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(numbers), rare)), pa.array(numbers.view(np.int64)), *map(pa.array, whole.T)], names=["rare", "word", *columns])
 
     for left in reversed(range(passes)):
 
@@ -210,13 +218,13 @@ def fit(texts: DataFrame, words: Vocabulary, states: int = STATES, passes: int =
             numbers = np.flatnonzero(total.any(axis=1))
             yield rows(numbers, False, total[numbers])
 
-        summed = texts.select("text").mapInArrow(count, "rare boolean, word long, " + ", ".join(f"{c} float" for c in columns))
-        summed = summed.groupBy("rare", "word").agg(*[F.sum(c).cast("float" if not left else "double").alias(c) for c in columns])
+        summed = texts.select("text").mapInArrow(count, "rare boolean, word long, " + ", ".join(f"{c} long" for c in columns))
+        summed = summed.groupBy("rare", "word").agg(*[F.sum(c).alias(c) for c in columns])
         if not left:
             summed = stored(summed, "word-states")
         total = np.zeros((1 + states + classes, states))
         for row in summed.where("not rare").drop("rare").collect():
-            total[row[0]] = row[1:]
+            total[row[0]] = np.array(row[1:]) / PARTS
         emit = total[1 + states :] + 0.01 * share[:, None] / share.sum() * classes**0.5
         step, first = total[1 : 1 + states] + 0.1, total[0] + 0.1
         model = HiddenMarkov(first / first.sum(), step / step.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
@@ -238,29 +246,36 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, last, n in _tokens(batch["text"], BLOCK):
-                classes = words.classes(hashes, last).astype(np.int32)
-                rare, place = np.unique(hashes[classes < 256], return_inverse=True)
+                classes = words.classes(hashes, last)
+                seldom = classes < 256
+                rare, first, place = np.unique(hashes[seldom], return_index=True, return_inverse=True)
+                codes = (classes - 256 + len(rare)).astype("<u4")
+                codes[seldom] = place
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), batch["id"].slice(row, len(n))),
-                        *[pa.array([x.tobytes()], pa.binary()) for x in (n.astype(np.int64), classes, place.astype(np.int32))],
+                        # byte by byte, so the high bytes, which are mostly zero, take no room
+                        *[pa.array([x], pa.binary()) for x in (n.astype(np.int64).tobytes(), codes.view(np.uint8).reshape(-1, 4).T.tobytes(), classes[seldom][first].astype(np.uint8).tobytes())],
                         pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), pa.array(rare.view(np.int64))),
                     ],
-                    names=["ids", "sizes", "classes", "places", "rare"],
+                    names=["ids", "sizes", "codes", "kinds", "rare"],
                 )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, sizes, classes, places, found in zip(*[batch[c] for c in ("ids", "sizes", "classes", "places", "found")], strict=True):
-                n, classes, places = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(classes.as_py(), np.int32), np.frombuffer(places.as_py(), np.int32)
-                counts = np.zeros((places.max(initial=-1) + 1, states))
+            for ids, sizes, codes, kinds, found in zip(*[batch[c] for c in ("ids", "sizes", "codes", "kinds", "found")], strict=True):
+                n, kinds = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(kinds.as_py(), np.uint8)
+                codes = np.ascontiguousarray(np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+                counts = np.zeros((len(kinds), states))
                 if found.is_valid:
                     at, *columns = found.values.flatten()
-                    counts[at.to_numpy()] = np.stack([c.to_numpy() for c in columns], axis=1)
-                rare = classes < 256
+                    counts[at.to_numpy()] = np.stack([c.to_numpy() for c in columns], axis=1) / PARTS
+                rare = codes < len(kinds)
+                classes = codes - len(kinds) + 256
+                classes[rare] = kinds[codes[rare]]
                 within, times = np.ones((len(classes), states)), words.counts[np.maximum(0, classes - 256)]
-                within[rare] = words.within(classes[rare], counts[places], class_seen)
-                times[rare] = np.rint(counts.sum(axis=1))[places]
+                within[rare] = words.within(classes[rare], counts[codes[rare]], class_seen)
+                times[rare] = np.rint(counts.sum(axis=1))[codes[rare]]
                 of = np.repeat(np.arange(len(n)), n)
                 known, counted = (np.bincount(of, x, minlength=len(n)) for x in (times > 0, np.log10(times + 1.0)))
                 yield pa.RecordBatch.from_arrays(
@@ -270,7 +285,7 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    blocks = texts.mapInArrow(encode, f"ids array<{kind}>, sizes binary, classes binary, places binary, rare array<long>")
+    blocks = texts.mapInArrow(encode, f"ids array<{kind}>, sizes binary, codes binary, kinds binary, rare array<long>")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     found = blocks.select("block", F.posexplode("rare").alias("place", "word")).join(seen, "word").groupBy("block")
     found = found.agg(F.collect_list(F.struct("place", *[c for c in seen.columns if c != "word"])).alias("found"))
