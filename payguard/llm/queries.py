@@ -55,9 +55,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix with sources weighted 5, 2, 1 in turn takes."""
     sizes = stored(mixing.document_sizes(read_table(spark, root, "documents")), "sizes")
-    targets = mixing.source_targets(sizes).withColumnRenamed("source", "of")
-    taken = F.col("size") * mixing.copies(F.col("rate"), F.col("id"))
-    return sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+    drawn = mixing.draws(sizes, mixing.source_targets(sizes)).withColumnRenamed("source", "of")
+    taken = F.col("size") * mixing.copies(F.col("rate"), F.col("below"), F.col("id"))
+    return sizes.join(drawn, F.col("source").eqNullSafe(F.col("of")) & (mixing.size_class(F.col("size")) == F.col("class"))).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "source"
     )
 

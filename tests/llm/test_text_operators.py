@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +70,20 @@ def test_mix_reaches_targets_and_limits(spark):
     assert found["a"].target == 300 and found["c"].target == 0
     assert sum(r.target for r in found.values()) == pytest.approx(1110)
     assert all(r.rate <= 3 for r in found.values())
-    docs = documents(spark, ["w " * 10] * 400 + [None], ["a"] * 100 + ["b"] * 300 + [None])
-    targets = mixing.source_targets(mixing.document_sizes(docs))
-    mixed = mixing.mix(docs, targets)
+    draw = random.Random(5)
+    lengths = [int(3 * 2 ** draw.uniform(0, 9)) for _ in range(50)] + [int(3 * 2 ** draw.uniform(0, 9)) for _ in range(400)]
+    docs = documents(spark, ["w " * n for n in lengths] + [None, "x", "x"], ["a"] * 50 + ["b"] * 400 + [None, "c", "c"])
+    sizes = mixing.document_sizes(docs)
+    targets = mixing.source_targets(sizes)
+    mixed = mixing.mix(docs, mixing.draws(sizes, targets))
     assert mixed.columns == docs.columns
-    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
-    for row in targets.where("source is not null").collect():
-        assert counts[row.source] * 10 == pytest.approx(row.target, rel=0.2)
+    words = {r.source: r.words for r in mixing.document_sizes(mixed).groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    for row in targets.where("source in ('a', 'b')").collect():
+        assert words[row.source] == pytest.approx(row.target, rel=0.1)
+    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
+    empty = docs.limit(0)
+    none = mixing.document_sizes(empty)
+    assert mixing.mix(empty, mixing.draws(none, mixing.source_targets(none))).count() == 0
 
 
 def test_shards_are_even_and_carry_the_mixture(spark):
@@ -178,9 +186,10 @@ def test_pieces_round_trip():
     assert model.decode(model.encode(texts.slice(2, 3))).equals(texts.slice(2, 3))
 
 
-def test_forward_recursion_matches_plain_sum():
+@pytest.mark.parametrize("step", [np.random.default_rng(1).dirichlet(np.ones(3), 3), np.full((3, 3), 1 / 3)], ids=["any", "singular"])
+def test_forward_recursion_matches_plain_sum(step):
     random_ = np.random.default_rng(2)
-    step, emit = random_.dirichlet(np.ones(3), 3), random_.dirichlet(np.ones(9), 3).T
+    emit = random_.dirichlet(np.ones(9), 3).T
     model = markov.HiddenMarkov(random_.dirichlet(np.ones(3)), step, emit)
     counts = np.array([1, 200, 64, 65])
     classes = random_.integers(0, 9, counts.sum())
@@ -196,6 +205,11 @@ def test_likelihoods_learn_the_corpus(spark):
     docs = documents(spark, ["the cat sat on the mat"] * 30 + ["le chat est sur la table"] * 30 + ["", None, "unknown words only"])
     rows = {r.id: r for r in markov.score(docs, docs.where("doc_id < 60")).collect()}
     assert rows[0].n_tokens == 7 and rows[0].n_known == 7 and rows[0].score > rows[0].base_score
+    times = Counter(t for r in docs.where("doc_id < 60").collect() for t in [*r.text.split(), None])
+    every = sum(times.values())
+    for i, text in ((0, "the cat sat on the mat"), (60, ""), (62, "unknown words only")):
+        base = sum(np.log10((times[t] + 1) / (every + len(times) + 1)) for t in [*text.split(), None])
+        assert rows[i].base_score == pytest.approx(base) and rows[i].train_tokens == every
     assert rows[60].n_tokens == rows[61].n_tokens == 1 and rows[62].n_known == 1 and np.isfinite(rows[62].score)
 
 
