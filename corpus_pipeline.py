@@ -48,13 +48,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often as the mixture of sources takes them."""
-    return mixing.mix(docs, stored(mixing.source_targets(mixing.document_sizes(docs)), "source-targets"))
+    """The documents as often as the mixture of sources takes them; see ``mixing.mix`` for nulls and repeated rows."""
+    sizes = stored(mixing.document_sizes(docs), "sizes")
+    return mixing.mix(docs, stored(mixing.draws(sizes, mixing.source_targets(sizes)), "draws"))
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``doc_id, source, ids``: every document as SentencePiece ids."""
-    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """``doc_id, source, ids``: every row as SentencePiece ids, null for a null text."""
+    model = pieces.read_model(os.path.join(queries.tokenizer_folder(), "piece_bpe_32k.model"))
     return docs.select("doc_id", "source", pieces.encode(F.col("text"), model).alias("ids"))
 
 
