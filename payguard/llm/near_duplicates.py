@@ -156,12 +156,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(single.join(leaders, ["group", "size"]).select("id", "size", "leader"), "members")
     # texts with the smallest share of own shingles come first, equal ones in a random order
     rank = F.shiftleft((F.col("own") * 32767).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64("id"), 16))
-    leading = known.join(members.where("id = leader").select("id"), "id", "left_semi")
-    entries = stored(leading.select("id", rank.alias("rank"), F.explode("prefix").alias("shingle")), "prefixes")
-    pivots = entries.groupBy("shingle").agg(F.min(F.struct("rank", "id")).alias("first"), F.max("id").alias("last"), F.min("id").alias("least"))
-    shared = stored(
-        entries.select("id", "shingle").join(pivots.where("least < last").select("shingle", F.col("first.id").alias("pivot")), "shingle"), "shared-prefixes"
-    )
+    # most shingles are in one text only; the rest is small, and of that only leaders count
+    entries = known.select("id", rank.alias("rank"), F.explode("prefix").alias("shingle"))
+    often = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    leading = members.where("id = leader").select("id")
+    entries = stored(entries.join(often, "shingle", "left_semi").join(leading, "id", "left_semi").distinct(), "prefixes")
+    pivots = entries.groupBy("shingle").agg(F.min(F.struct("rank", "id")).alias("first"), F.count("*").alias("n"))
+    shared = stored(entries.select("id", "shingle").join(pivots.where("n > 1").select("shingle", F.col("first.id").alias("pivot")), "shingle"), "shared-prefixes")
 
     to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     to_leader = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
@@ -174,8 +175,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     at = F.coalesce("component", "id").alias("component")
     of = members.join(component, "id", "left").select("id", "leader", at)
     spread = shared.select("shingle", F.col("id").alias("leader")).join(of, "leader").select("shingle", "id", "component")
-    spread = stored(spread.unionByName(of.select(F.xxhash64("leader", F.lit("group")).alias("shingle"), "id", "component")), "spread")
-    mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
+    spread = stored(spread.unionByName(of.select(F.xxhash64("leader", F.lit("group")).alias("shingle"), "id", "component")).distinct(), "spread")
+    # shingles of the very same texts, like those of a passage they share, make the same pairs: one of them is enough
+    texts = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"texts{k}") for k in range(2)]]
+    mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), *texts).where("low != high")
+    mixed = mixed.groupBy("n", "texts0", "texts1").agg(F.min("shingle").alias("shingle")).select("shingle")
     folded = F.array(*[_folded(F.col("sketch"), k) for k in range(FOLDED)])
     open_ = stored(spread.join(mixed, "shingle").join(known.select("id", "size", folded.alias("folded")), "id"), "open")
     a, b = (open_.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "folded")]) for side in "ab")
