@@ -61,9 +61,10 @@ def _scaled(c: Column, lo: Column, hi: Column, bits: int) -> Column:
 
 
 def account_rank_key(account: Column, prefix_len: Column) -> Column:
-    """An order-preserving number for ids: the 6 bytes after their common prefix."""
-    tail = F.substring(F.concat(F.substring(account, prefix_len + 1, 1 << 20), F.lit("\u0000" * 6)), 1, 6)
-    return F.conv(F.hex(F.encode(tail, "ISO-8859-1")), 16, 10).cast("double")
+    """An order-preserving number for ids of any script: the 6 bytes of UTF-8 after their common prefix."""
+    tail = F.encode(F.substring(account, prefix_len + 1, 1 << 20), "UTF-8")
+    padded = F.substring(F.concat(tail, F.lit(bytearray(6))), 1, 6)
+    return F.conv(F.hex(padded), 16, 10).cast("double")
 
 
 def _common_prefix(a: str, b: str) -> int:

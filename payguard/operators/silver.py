@@ -198,7 +198,7 @@ def merchant_lookup(txns: DataFrame, merchants: DataFrame) -> DataFrame:
 
 # IPv4 with each part 0-255.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def mask_name(c: Column) -> Column:

@@ -95,8 +95,8 @@ def build_gold(spark: SparkSession, root: str, out: str, block_on_failure: bool
     if block_on_failure and checks.filter((F.col("check") == "checkpoint") & ~F.col("passed")).limit(1).count():
         raise silver_jobs.DataQualityError(f"silver-to-gold checks failed; see {paths['checks']}")
     s = scored_silver(silver_rows)
-    gold.fraud_aggregates(s, "hour").sortWithinPartitions("window_start").write.parquet(paths["hourly"])
-    gold.fraud_aggregates(s, "day").sortWithinPartitions("window_start").write.parquet(paths["daily"])
+    gold.fraud_aggregates(s, "hour").repartitionByRange("window_start").sortWithinPartitions("window_start").write.parquet(paths["hourly"])
+    gold.fraud_aggregates(s, "day").repartitionByRange("window_start").sortWithinPartitions("window_start").write.parquet(paths["daily"])
     gold.customer_risk_scores(s).repartitionByRange("as_of_date", "account_id").sortWithinPartitions(
         "as_of_date", "account_id"
     ).write.parquet(paths["risk"])

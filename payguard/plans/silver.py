@@ -97,56 +97,52 @@ def pii_mask(spark: SparkSession, root: str) -> DataFrame:
     return silver.pii_mask(with_event_time(parsed(spark, root)), salt)
 
 
-def account_erasure(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of accounts without an erasure request (see ``erase_accounts_job`` for the full job)."""
-    survivors = silver.erase_accounts(
-        with_event_time(parsed(spark, root)), read_table(spark, root, "erasure_requests")
-    )
-    return survivors.select("transaction_id", "account_id", "customer_name", "amount", "event_time")
+ERASED_TABLES = ("transactions", "quarantine", "fraud_labels", "model_predictions")
 
 
-def erase_accounts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Erase requested accounts everywhere they appear, writing survivors to a new location.
+def write_survivors(spark: SparkSession, root: str, out: str) -> None:
+    """Write what erasure leaves of transactions, quarantine, labels and scoring logs under ``out``.
 
-    Writes the surviving transactions, fraud labels and prediction logs
-    under ``out`` and returns the number of rows erased per request.
+    Labels and logged scores go with their transaction too, whatever account they name.
     """
-    out = out or run_folder(spark, "erasure")
     requests = read_table(spark, root, "erasure_requests")
-    txns = parsed(spark, root)
-    silver.erase_accounts(txns, requests).write.parquet(os.path.join(out, "transactions"))
-    labels = read_table(spark, root, "fraud_labels")
-    silver.erase_accounts(labels, requests).write.parquet(os.path.join(out, "fraud_labels"))
-    erased_txn_ids = txns.join(
-        silver.erasure_ids(requests), "account_id", "left_semi"
-    ).select("transaction_id").distinct()
-    predictions = read_table(spark, root, "model_predictions")
-    predictions.join(erased_txn_ids, "transaction_id", "left_anti").write.parquet(
-        os.path.join(out, "model_predictions")
-    )
-    normalized = requests.select("request_id", F.upper(F.trim("account_id")).alias("account_id"))
-    ids = silver.erasure_ids(requests)
-    counts = txns.join(ids, "account_id", "left_semi").groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("transactions_erased")
-    )
-    label_counts = labels.join(ids, "account_id", "left_semi").groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("labels_erased")
-    )
-    return (
-        normalized.join(counts, "account_id", "left")
-        .join(label_counts, "account_id", "left")
-        .select(
-            "request_id",
-            "account_id",
-            F.coalesce("transactions_erased", F.lit(0)).alias("transactions_erased"),
-            F.coalesce("labels_erased", F.lit(0)).alias("labels_erased"),
-        )
+    txns = written(with_event_time(parsed(spark, root)), "bronze")
+    gated = quality.quarantine_gate(silver.cleanse(txns), read_table(spark, root, "accounts"), read_table(spark, root, "currency_codes"))
+    kept = silver.erase_accounts(txns, requests)
+    gone = txns.join(silver.erasure_ids(requests), "account_id", "left_semi").select("transaction_id").distinct()
+    labels = silver.erase_accounts(read_table(spark, root, "fraud_labels"), requests)
+    survivors = (
+        kept,
+        silver.erase_accounts(gated.where("not is_valid"), requests),
+        labels.join(gone, "transaction_id", "left_anti"),
+        read_table(spark, root, "model_predictions").join(gone, "transaction_id", "left_anti"),
     )
+    for name, rows in zip(ERASED_TABLES, survivors, strict=True):
+        rows.write.parquet(os.path.join(out, name))
+
+
+def account_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Erase accounts from every table that names them; returns the surviving transactions."""
+    out = run_folder(spark, "erasure")
+    write_survivors(spark, root, out)
+    return spark.read.parquet(os.path.join(out, "transactions")).select("transaction_id", "account_id", "customer_name", "amount", "event_time")
 
 
 def erasure_report(spark: SparkSession, root: str) -> DataFrame:
-    """Run the full erasure job and return the rows erased per request."""
-    return erase_accounts_job(spark, root)
+    """Rows of transactions and labels that each erasure request removes."""
+    requests = read_table(spark, root, "erasure_requests")
+    ids = silver.erasure_ids(requests)
+
+    def erased(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(ids, "account_id", "left_semi").groupBy("account_id").agg(F.count(F.lit(1)).alias(name))
+
+    none = F.lit(0)
+    asked = requests.select("request_id", F.upper(F.trim("account_id")).alias("account_id"))
+    return (
+        asked.join(erased(parsed(spark, root), "transactions_erased"), "account_id", "left")
+        .join(erased(read_table(spark, root, "fraud_labels"), "labels_erased"), "account_id", "left")
+        .select("request_id", "account_id", F.coalesce("transactions_erased", none).alias("transactions_erased"), F.coalesce("labels_erased", none).alias("labels_erased"))
+    )
 
 
 def cdc_ingest(spark: SparkSession, root: str) -> DataFrame:

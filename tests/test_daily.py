@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payguard.catalog import read_table
 from payguard.dated_tables import DatedTables
 from payguard.operators import gold
 from payguard.plans import daily
@@ -84,3 +85,17 @@ def test_risk_scores_match_the_whole_table(spark, runs):
     got = stepwise.read("risk", schema["risk"]).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and got.count() == want.count()
     assert got.agg(F.max("txn_count_30d")).first()[0] > 1
+
+
+def test_replayed_quarantine_equals_a_full_rebuild(spark, small, runs):
+    _, whole, _, _, schema = runs
+    tables = DatedTables.create(spark, tempfile.mkdtemp(prefix="run-"))
+    known = read_table(spark, small, "accounts").where("account_id < 'ACC00000010'")
+    daily.take_in(spark, small, tables, accounts=known)
+    before = tables.read("silver", schema["silver"]).select("transaction_id")
+    new = daily.replay_quarantine(spark, small, tables).select("transaction_id")
+    after = tables.read("silver", schema["silver"]).select("transaction_id")
+    assert new.count() > 0 and sorted(new.collect()) == sorted(after.exceptAll(before).collect())
+    for name in ("silver", "quarantine", "report", "risk"):
+        assert content(tables, name, schema[name]) == content(whole, name, schema[name]), name
+    assert daily.replay_quarantine(spark, small, tables).count() == 0

@@ -6,10 +6,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from payguard.catalog import read_table
 from payguard.dated_tables import DatedTables
 from payguard.functions.geo import haversine_km
 from payguard.operators import layout, silver
-from payguard.plans.silver import upsert_table
+from payguard.plans.rules import parsed
+from payguard.plans.silver import ERASED_TABLES, upsert_table, write_survivors
 from payguard.sources import avro, changes
 from tests.helpers import txn, txn_frame
 
@@ -168,6 +170,28 @@ def test_erasure(spark):
     assert silver.erase_accounts(once, requests).count() == 3
 
 
+def test_erased_accounts_are_in_no_table_that_is_left(spark, small):
+    out = tempfile.mkdtemp(prefix="run-")
+    write_survivors(spark, small, out)
+    ids = silver.erasure_ids(read_table(spark, small, "erasure_requests"))
+    left = {name: spark.read.parquet(os.path.join(out, name)) for name in ERASED_TABLES}
+    for name in ("transactions", "quarantine", "fraud_labels"):
+        assert left[name].count() > 0 and left[name].join(ids, "account_id", "left_semi").count() == 0
+    gone = parsed(spark, small).join(ids, "account_id", "left_semi").select("transaction_id")
+    assert gone.count() > 0
+    for name in ("fraud_labels", "model_predictions"):
+        assert left[name].join(gone, "transaction_id", "left_semi").count() == 0
+
+
+def test_odd_ids_and_addresses(spark):
+    rows = spark.createDataFrame([("1.2.3.4",), ("1.2.3.4\n",)], "ip string")
+    assert [r[0] for r in rows.select(silver.mask_ip(F.col("ip"))).collect()] == ["1.2.0.0", None]
+    ids = ["ACC1", "ACCé", "ACC漢", "ACC🙂"]  # in order, other than Latin ones too
+    keyed = spark.createDataFrame([(i,) for i in ids], "a string").select(layout.account_rank_key(F.col("a"), F.lit(3)).alias("k"))
+    keys = [r.k for r in keyed.collect()]
+    assert keys == sorted(keys) and len(set(keys)) == 4
+
+
 def _change(lsn, op, ts, before_id=None, after_id=None, amount=1.0):
     def rec(i):
         return None if i is None else {**txn(transaction_id=i, amount=amount)}
