@@ -9,19 +9,22 @@ and what a row needs from earlier buckets is brought into its bucket:
   in as a halo;
 * impossible travel: the last row of the previous active bucket comes from
   a small per-(account, bucket) table;
-* z-score over ``days``: whole earlier buckets come from running sums over
+* z-score over ``days``: whole earlier buckets come from merged moments over
   that table; the partial bucket at the start of the range is copied
   forward by ``days`` so that "original time >= t - days" becomes
   "shifted time >= t" inside the current bucket.
 
-Sums of amounts are exact decimals, so a history of equal amounts has a
-deviation of exactly zero. All three rules share one shuffle.
+Amounts are summed up as moments (count, mean, squared deviations, smallest
+and largest), which merge without losing small amounts beside huge ones. Equal
+amounts are recognised by their extremes, so their deviation is exactly zero.
+All three rules share one shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from payguard.config import DEFAULT_HISTORY, HistoryConfig
 from payguard.functions.geo import haversine_km
@@ -30,8 +33,8 @@ from payguard.functions.time import event_time as parse_event_time
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-# Amounts are summed as whole ten-thousandths, exactly.
-AMOUNT_UNITS = 10_000
+# A z-score counts as beyond its limit only if it is so by more than rounding.
+ROUNDING = 1e-12
 
 ROLE_TARGET, ROLE_HALO, ROLE_SHIFTED, ROLE_CARRIER = 0, 1, 2, 3
 
@@ -56,14 +59,47 @@ def with_event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", parse_event_time(F.col("timestamp")))
 
 
-def _units(amount: Column) -> Column:
-    return F.round(amount * F.lit(AMOUNT_UNITS)).cast("decimal(38,0)")
-
-
 def _valid_amount(amount: Column) -> Column:
     return amount.isNotNull() & ~F.isnan(amount)
 
 
+def _moments(amount: Column, over: WindowSpec | None = None) -> Column:
+    """Count, mean, squared deviations and extremes of the non-null amounts of a group or frame."""
+
+    def measure(value: Column) -> Column:
+        return value if over is None else value.over(over)
+
+    n = measure(F.count(amount))
+    return F.struct(
+        n.alias("n"),
+        measure(F.avg(amount)).alias("mean"),
+        (measure(F.var_pop(amount)) * n).alias("m2"),
+        measure(F.min(amount)).alias("lo"),
+        measure(F.max(amount)).alias("hi"),
+    )
+
+
+def _merged(a: Column, b: Column) -> Column:
+    """The moments of two disjoint sets of amounts together."""
+    n = a["n"] + b["n"]
+    gap = b["mean"] - a["mean"]
+    both = F.struct(
+        n.alias("n"),
+        (a["mean"] + gap * (b["n"] / n)).alias("mean"),
+        (a["m2"] + b["m2"] + gap * gap * (a["n"] * (b["n"] / n))).alias("m2"),
+        F.least(a["lo"], b["lo"]).alias("lo"),
+        F.greatest(a["hi"], b["hi"]).alias("hi"),
+    )
+    return F.when(b["n"] == 0, a).when(a["n"] == 0, b).otherwise(both)
+
+
+def _no_amounts() -> Column:
+    nothing = F.lit(None).cast("double")
+    return F.struct(
+        F.lit(0).cast("long").alias("n"), *[nothing.alias(name) for name in ("mean", "m2", "lo", "hi")]
+    )
+
+
 def history_features(
     txns: DataFrame,
     cfg: HistoryConfig = DEFAULT_HISTORY,
@@ -97,12 +133,10 @@ def history_features(
         F.col("longitude").alias("lon"),
     )
 
-    # Per (account, bucket): the last row in travel order and exact amount sums.
+    # Per (account, bucket): the last row in travel order and the moments of its amounts.
     per_bucket = valid.groupBy("account_id", "_b").agg(
         F.max(order_key).alias("_last"),
-        F.count(F.when(amt_ok, 1)).alias("_bn"),
-        F.sum(F.when(amt_ok, _units(F.col("amount")))).alias("_bs"),
-        F.sum(F.when(amt_ok, _units(F.col("amount")) * _units(F.col("amount")))).alias("_bq"),
+        _moments(F.when(amt_ok, F.col("amount"))).alias("_amounts"),
     )
     by_bucket = Window.partitionBy("account_id").orderBy("_b")
     earlier_full = by_bucket.rangeBetween(-(span_buckets - 1), -1)
@@ -110,14 +144,13 @@ def history_features(
         "account_id",
         "_b",
         F.lag("_last").over(by_bucket).alias("_prev_last"),
-        F.coalesce(F.sum("_bn").over(earlier_full), F.lit(0)).alias("_fn"),
-        F.coalesce(F.sum("_bs").over(earlier_full), F.lit(0)).cast("decimal(38,0)").alias("_fs"),
-        F.coalesce(F.sum("_bq").over(earlier_full), F.lit(0)).cast("decimal(38,0)").alias("_fq"),
+        # At most one entry per bucket of the span.
+        F.aggregate(F.collect_list("_amounts").over(earlier_full), _no_amounts(), _merged).alias("_full"),
     ).select(
         "account_id",
         "_b",
         F.lit(ROLE_CARRIER).alias("_role"),
-        F.struct("_prev_last", "_fn", "_fs", "_fq").alias("_carry"),
+        F.struct("_prev_last", "_full").alias("_carry"),
     )
 
     # Each row yields itself, a halo copy for the next bucket when it falls in
@@ -160,54 +193,42 @@ def history_features(
     role = F.col("_role")
     is_target = role == ROLE_TARGET
     counted = role.isin(ROLE_TARGET, ROLE_HALO)
-    target_amt = is_target & amt_ok
-    shift_amt = role == ROLE_SHIFTED
-    units = _units(F.col("amount"))
+    own_amount = F.when(is_target & amt_ok, F.col("amount"))
+    shifted_amount = F.when(role == ROLE_SHIFTED, F.col("amount"))
 
     by_time = Window.partitionBy("account_id", "_b").orderBy("_t")
     upto_now = by_time.rangeBetween(Window.unboundedPreceding, 0)
     before_now = by_time.rangeBetween(Window.unboundedPreceding, -1)
     before_window = by_time.rangeBetween(Window.unboundedPreceding, -window_us - 1)
     whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def total(expr: Column, frame) -> Column:
-        return F.coalesce(F.sum(expr).over(frame), F.lit(0))
+    from_now = (
+        Window.partitionBy("account_id", "_b").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
+    )
 
     stage1 = together.select(
         "*",
         (F.count(F.when(counted, 1)).over(upto_now) - F.count(F.when(counted, 1)).over(before_window)).alias(
             "_vel"
         ),
-        F.count(F.when(target_amt, 1)).over(before_now).alias("_cn"),
-        total(F.when(target_amt, units), before_now).alias("_cs"),
-        total(F.when(target_amt, units * units), before_now).alias("_cq"),
-        (F.count(F.when(shift_amt, 1)).over(whole) - F.count(F.when(shift_amt, 1)).over(before_now)).alias(
-            "_sn"
-        ),
-        (total(F.when(shift_amt, units), whole) - total(F.when(shift_amt, units), before_now)).alias("_ss"),
-        (total(F.when(shift_amt, units * units), whole) - total(F.when(shift_amt, units * units), before_now)).alias(
-            "_sq"
-        ),
-        F.max("_carry").over(whole).alias("_c"),
+        _moments(own_amount, before_now).alias("_here"),
+        _moments(shifted_amount, from_now).alias("_start"),
+        F.first("_carry", ignorenulls=True).over(whole).alias("_c"),
     ).filter(is_target)
 
     by_travel = Window.partitionBy("account_id", "_b").orderBy("_t", "transaction_id", "latitude", "longitude")
     prev_here = F.lag(order_key).over(by_travel)
     stage2 = stage1.select("*", F.coalesce(prev_here, F.col("_c._prev_last")).alias("_prev"))
 
-    n = F.col("_cn") + F.col("_sn") + F.col("_c._fn")
-    s = (F.col("_cs") + F.col("_ss") + F.col("_c._fs")).cast("decimal(38,0)")
-    q = (F.col("_cq") + F.col("_sq") + F.col("_c._fq")).cast("decimal(38,0)")
-    # n * sum(x^2) - sum(x)^2, exact; zero exactly when all amounts are equal.
-    spread = (n.cast("decimal(38,0)") * q - s * s).cast("double")
-    mean = (s.cast("double") / n) / AMOUNT_UNITS
-    std = F.when(n >= 2, F.sqrt(spread / (n * (n - 1))) / AMOUNT_UNITS)
-    z = F.when((n >= 2) & (spread > 0) & amt_ok, (F.col("amount") - mean) / std)
+    stage3 = stage2.withColumn("_h", _merged(_merged(F.col("_here"), F.col("_start")), F.col("_c._full")))
+    n, equal = F.col("_h.n"), F.col("_h.lo") == F.col("_h.hi")
+    mean = F.when(equal, F.col("_h.lo")).otherwise(F.col("_h.mean"))
+    std = F.when(n >= 2, F.when(equal, F.lit(0.0)).otherwise(F.sqrt(F.col("_h.m2") / (n - 1))))
+    z = F.when((std > 0) & amt_ok, (F.col("amount") - mean) / std)
 
     dist = haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("latitude"), F.col("longitude"))
     gap = (F.col("_t") - F.col("_prev.t")) / F.lit(float(MICROS_PER_SECOND))
 
-    scored = stage2.select(
+    scored = stage3.select(
         *data_cols,
         F.col("_vel").cast("long").alias("txn_count_window"),
         (F.col("_vel") > cfg.velocity_limit).alias("high_velocity"),
@@ -220,7 +241,7 @@ def history_features(
         F.when(n > 0, mean).alias("hist_mean"),
         std.alias("hist_std"),
         z.alias("zscore"),
-        F.coalesce(z > cfg.zscore_limit, F.lit(False)).alias("amount_anomaly"),
+        F.coalesce(z > cfg.zscore_limit * (1 + ROUNDING), F.lit(False)).alias("amount_anomaly"),
     )
     unkeyed = other.select(
         *data_cols,

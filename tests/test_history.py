@@ -83,6 +83,24 @@ def test_zscore_boundaries(spark):
     assert got[last(e)].hist_count == 0 and got[last(e)].zscore is None
 
 
+def test_huge_amounts_keep_small_ones(spark):
+    hour = 3600
+    a = rows_for("A", [0, hour, 2 * hour, 3 * hour], [1e16, 1e16, 1e16, 2e16])
+    b = rows_for("B", [0, 10, hour, 31 * 24 * hour, 31 * 24 * hour + 1, 31 * 24 * hour + 2], [1e16, 5, 7, 10, 12, 20])
+    c = rows_for("C", [0, 1, 30 * 24 * hour, 30 * 24 * hour + 1], [1e200, 3, 4, 5])
+    got = features(spark, a + b + c)
+    assert got[last(a)].hist_mean == 1e16 and got[last(a)].hist_std == 0.0 and got[last(a)].zscore is None
+    assert got[b[2]["transaction_id"]].hist_mean == pytest.approx(5e15)
+    assert got[last(b)].hist_mean == 11.0 and got[last(b)].zscore == pytest.approx(9 / math.sqrt(2))
+    assert got[last(c)].hist_mean == 3.5 and got[last(c)].zscore == pytest.approx(1.5 / math.sqrt(0.5))
+
+
+def test_equal_amounts_without_exact_sum_have_no_deviation(spark):
+    a = rows_for("A", [600 * i for i in range(40)], [0.1] * 39 + [0.2])
+    got = features(spark, a)
+    assert got[last(a)].hist_count == 39 and got[last(a)].hist_mean == 0.1 and got[last(a)].hist_std == 0.0
+
+
 def test_unkeyed_rows_pass_through(spark):
     rows = [
         txn(transaction_id="n1", account_id=None, timestamp=iso(T0), amount=5.0),
