@@ -29,25 +29,31 @@ def _run(query) -> None:
         raise query.exception()
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Timers ask for batches without data for ever, so a run until caught up would not end.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def start_with_rocksdb(spark: SparkSession, writer):
-    """Start a query on the RocksDB state store, leaving the session setting as it was.
+    """Start a query with state in RocksDB and timers, leaving the session's settings as they were.
 
-    A query takes its settings when it starts, so the provider is set only
-    around ``start()``.
+    A query takes its settings when it starts, so they are set only around ``start()``.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def record_late_rows(spark: SparkSession, query, name: str, folder: str) -> None:
@@ -57,6 +63,13 @@ def record_late_rows(spark: SparkSession, query, name: str, folder: str) -> None
     ).write.mode("overwrite").parquet(os.path.join(folder, "late_rows"))
 
 
+def record_marked_late(output: DataFrame, name: str, folder: str) -> None:
+    """Keep the number of rows that a query passed on marked as late beside its output."""
+    output.agg(F.lit(name).alias("query"), F.count_if("late").alias("rows_late")).write.mode("overwrite").parquet(
+        os.path.join(folder, "late_rows")
+    )
+
+
 def fraud_detection(spark: SparkSession, root: str, folder: str | None = None) -> jobs.StreamPaths:
     """Run the whole job (bronze, alerts, console) until caught up; return its table paths."""
     paths = jobs.StreamPaths.under(folder or run_folder(spark, "fraud-stream"))
@@ -186,8 +199,7 @@ def stateful_rules(spark: SparkSession, raw: DataFrame, folder: str) -> str:
     State is kept per account and hour, so a busy account's batch touches
     only the hours it needs.
     """
-    rows = jobs.parsed_stream(raw).withColumn("event_time", parse_event_time(F.col("timestamp")))
-    hist = hourly_state.hourly_state_history(rows)
+    hist = hourly_state.hourly_state_history(parsed_with_arrival(raw))
     out = os.path.join(folder, "out")
     writer = (
         hist.writeStream.format("parquet")
@@ -198,7 +210,7 @@ def stateful_rules(spark: SparkSession, raw: DataFrame, folder: str) -> str:
     )
     query = start_with_rocksdb(spark, writer)
     _run(query)
-    record_late_rows(spark, query, "stateful_history", folder)
+    record_marked_late(spark.read.parquet(out), "stateful_history", folder)
     return out
 
 
@@ -218,14 +230,10 @@ def model_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     version = metrics.first()["model_version"]
     txns = parsed_with_arrival(messages.read_messages(spark, root))
     risk = model.category_risk(txns, read_table(spark, root, "fraud_labels"))
-    rows = jobs.parsed_stream(jobs.message_stream_from_tables(spark, root)).withColumn(
-        "event_time", parse_event_time(F.col("timestamp"))
-    )
-    hist = hourly_state.hourly_state_history(rows)
+    hist = hourly_state.hourly_state_history(parsed_with_arrival(jobs.message_stream_from_tables(spark, root)))
     features = model.features_of(hist, risk)
-    scored = model.score(features, fitted).select(
-        "transaction_id", "event_time", F.lit(version).alias("model_version"), "fraud_score"
-    )
+    columns = ("transaction_id", "event_time", "model_version", "fraud_score")
+    scored = model.score(features, fitted).withColumn("model_version", F.lit(version)).select(*columns, "late")
     writer = (
         scored.writeStream.format("parquet")
         .option("path", os.path.join(folder, "scored"))
@@ -233,7 +241,9 @@ def model_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
         .trigger(availableNow=True)
     )
     _run(start_with_rocksdb(spark, writer))
-    return spark.read.parquet(os.path.join(folder, "scored"))
+    out = spark.read.parquet(os.path.join(folder, "scored"))
+    record_marked_late(out, "model_stream_scoring", folder)
+    return out.select(*columns)
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:

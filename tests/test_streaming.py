@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payguard.config import StreamConfig
 from payguard.operators import history, rules
 from payguard.sources import messages
-from payguard.streaming import hourly_state, jobs, stateful
+from payguard.streaming import hourly_state, jobs, stateful, tables
 from tests.helpers import message_frame, txn, txn_frame
 
 
@@ -58,19 +58,18 @@ def test_stream_restart_equals_batch(spark, chained):
     assert batch_alerts.exceptAll(alerts.drop("processed_at")).count() == 0
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 @pytest.fixture(params=["per_account", "per_hour"])
 def history_stream(request, spark):
-    """Both stream forms of the history rules; the per-hour one needs RocksDB state."""
+    """Both stream forms of the history rules; the per-hour one needs settings of its own."""
     if request.param == "per_account":
         yield stateful.stateful_history
         return
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    before = {key: spark.conf.get(key) for key in tables.STATE_SETTINGS}
+    for key, value in tables.STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     yield hourly_state.hourly_state_history
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 def test_stateful_history_across_batches_equals_batch(spark, history_stream):
@@ -144,6 +143,7 @@ def test_stateful_history_with_trimmed_state_equals_batch(spark, history_stream)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("history_stream", ["per_account"], indirect=True)
 def test_late_rows_are_dropped_and_counted(spark, history_stream):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
@@ -167,6 +167,49 @@ def test_late_rows_are_dropped_and_counted(spark, history_stream):
     assert stateful.dropped_as_late(q) == 1
 
 
+def _hourly(spark, parts, arrivals, **settings):
+    """Output by id of the per-hour form, one micro-batch per part, each part arriving at one time."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(folder, "landing")
+    for i, (part, arrived) in enumerate(zip(parts, arrivals, strict=True)):
+        rows = _landing_rows(spark, part, i * 1000).withColumn("timestamp", F.lit(arrived).cast("timestamp"))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    raw = messages.read_message_stream(spark, StreamConfig(max_files_per_trigger=1), folder=landing)
+    out = os.path.join(folder, "out")
+    writer = (
+        hourly_state.hourly_state_history(tables.parsed_with_arrival(raw), **settings)
+        .writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", os.path.join(folder, "chk")).trigger(availableNow=True)
+    )
+    tables.start_with_rocksdb(spark, writer).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == sum(len(p) for p in parts)
+    return {r.transaction_id: r for r in rows}
+
+
+def test_late_rows_are_scored_and_leave_history_alone(spark):
+    on_time, late, after = _rows(5, 100, "E"), _rows(1, 60, "E"), _rows(1, 105, "E")
+    got = _hourly(spark, (on_time, late, after), [dt.datetime(2025, 1, 1, 13)] * 3)
+    assert [i for i, r in got.items() if r.late] == [late[0]["transaction_id"]]
+    assert got[late[0]["transaction_id"]].txn_count_window == 1
+    assert got[after[0]["transaction_id"]].hist_count == len(on_time)
+
+
+def test_row_dated_ahead_keeps_history(spark):
+    first, after = _rows(5, 0, "F"), _rows(2, 5, "F")
+    ahead = _rows(1, 40 * 24 * 60, "F")  # made up: dated 40 days after it arrives
+    got = _hourly(spark, (first, ahead, after), [dt.datetime(2025, 1, 1, 10, m) for m in (5, 6, 7)])
+    assert not any(r.late for r in got.values())
+    assert got[after[-1]["transaction_id"]].hist_count == 6
+
+
+def test_quiet_accounts_expire(spark):
+    parts = _rows(3, 0, "G"), _rows(3, 0, "H"), _rows(1, 3, "G")
+    arrivals = [dt.datetime(2025, 1, 1, 11)] * 3
+    assert _hourly(spark, parts, arrivals)["G0003"].hist_count == 3
+    assert _hourly(spark, parts, arrivals, quiet_ms=1)["G0003"].hist_count == 0
+
+
 def test_stream_publish_matches_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
