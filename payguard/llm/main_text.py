@@ -1,21 +1,29 @@
 """The main text of web pages, from parser events and smoothed text-to-tag ratios.
 
 ``html.parser`` streams the page once and cuts it into blocks, the lines that a
-reader sees. Blocks of menus, forms, notices and the like are marked by the
-elements they stand in. The text-to-tag ratio of every block, smoothed over its
-neighbours with a Gaussian, is high where an article runs and low around it.
-Blocks above a threshold show where the content is: in the smallest element that
-holds nearly all of their text. Every unmarked block of the ``article`` or
-``main`` around it counts, short ones too. On a page with neither, so does every
-unmarked block of that element, and outside it headings and blocks above the
-threshold do.
+reader sees. The text-to-tag ratio of every block, smoothed over its neighbours
+with a Gaussian, is high where prose runs and low in lists of links. Blocks above a
+threshold are prose, and they decide:
+
+* which marks hold: menus, forms, notices and the like are marked by their element
+  or name, but an element that holds nearly all prose and the article or its heading
+  is a wrapper, whatever it is called;
+* where the article is: in the smallest element of several blocks with nearly all
+  prose, or in the ``article`` or ``main`` around it;
+* which links are menus: a link on its own between paragraphs lies in prose and
+  stays, a run of links does not.
+
+All other unmarked blocks of the article count, short ones too. On a page without
+``article`` and ``main``, headings and prose outside the region count as well.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,50 +49,69 @@ AROUND_NAMES = re.compile(
 )
 #: Spread of the Gaussian in blocks, and the part of the page's mean ratio that content exceeds.
 SPREAD, THRESHOLD = 1.0, 0.5
-#: Part of the text above the threshold that the article must hold.
+#: Part of the prose that the article, or a wrapper around it, must hold.
 COVER = 0.9
+#: Part of a block's text inside links from which on it is a link.
+LINKED = 0.9
 
 _SPACE = re.compile(r"\s+")
 
 
+class _Block(NamedTuple):
+    text: str
+    tags: int
+    element: int
+    link: bool
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as ``(text, tags, element, around)``; elements are numbered as they open."""
+    """Collects the blocks and the tree of elements, numbered as they open."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
-        self.parents, self.tags = [0], [""]
-        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number, around, hidden
+        self.blocks: list[_Block] = []
+        self.parents, self.tags, self.marked = [0], [""], [False]
+        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number, in article, hidden
+        self._names: Counter[str] = Counter()
         self._text: list[str] = []
-        self._tags = 0
+        self._tags = self._linked = 0
+        self._link = False
 
     def cut(self) -> None:
         """Ends the current block."""
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            self.blocks.append((text, self._tags, self._open[-1][1], self._open[-1][2]))
+            self.blocks.append(_Block(text, self._tags, self._open[-1][1], self._linked >= LINKED * len(text)))
             self._tags = 0
         self._text.clear()
+        self._linked = 0
+
+    def _close(self, depth: int) -> None:
+        self._names.subtract(tag for tag, *_ in self._open[depth:])
+        del self._open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
         if tag == "br":
             self._text.append("\n")
+        if tag == "a":
+            self._link = True
         if tag in INLINE and not (attrs and tag not in VOID and self._named_around(attrs)):
             return
         self.cut()
         if tag in VOID:
             return
-        if self._open[-1][0] in CLOSED_BY_NEXT and tag in CLOSED_BY_NEXT[self._open[-1][0]]:
-            self._open.pop()
-        elif self._open[-1][0] == "p":
-            self._open.pop()
-        _, parent, around, hidden = self._open[-1]
-        article = any(t == "article" or t == "main" for t, *_ in self._open)
-        around = around or tag in AROUND or (tag == "header" and not article) or (tag not in ("html", "body", "article", "main") and self._named_around(attrs))
+        last = self._open[-1][0]
+        if last == "p" or tag in CLOSED_BY_NEXT.get(last, ()):
+            self._close(-1)
+        _, parent, article, hidden = self._open[-1]
+        own = tag in ("article", "main")
+        named = tag not in ("html", "body") and not own and self._named_around(attrs)
         self.parents.append(parent)
         self.tags.append(tag)
-        self._open.append((tag, len(self.parents) - 1, around, hidden or tag in HIDDEN))
+        self.marked.append(tag in AROUND or named or (tag == "header" and not article))
+        self._names[tag] += 1
+        self._open.append((tag, len(self.parents) - 1, article or own, hidden or tag in HIDDEN))
 
     @staticmethod
     def _named_around(attrs: list[tuple[str, str | None]]) -> bool:
@@ -104,16 +131,19 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        depth = next((k for k in range(len(self._open) - 1, 0, -1) if self._open[k][0] == tag), 0)
-        if depth:
+        if tag == "a":
+            self._link = False
+        if self._names[tag]:
             self.cut()
-            del self._open[depth:]
+            self._close(next(k for k in range(len(self._open) - 1, 0, -1) if self._open[k][0] == tag))
         elif tag not in INLINE:
             self.cut()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][3]:
             self._text.append(data)
+            if self._link:
+                self._linked += len(data.strip())
 
 
 def smoothed_ratios(lengths: np.ndarray, tags: np.ndarray, spread: float = SPREAD) -> np.ndarray:
@@ -125,6 +155,29 @@ def smoothed_ratios(lengths: np.ndarray, tags: np.ndarray, spread: float = SPREA
     return np.convolve(ratios, kernel)[reach : reach + len(ratios)] / weight
 
 
+def _within(parents: list[int], values: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over every element and all that stand in it."""
+    total = values.astype(float)
+    for element in range(len(total) - 1, 0, -1):  # elements come after those they stand in
+        total[parents[element]] += total[element]
+    return total
+
+
+def _inherited(parents: list[int], own: np.ndarray) -> np.ndarray:
+    """Whether an element or one that it stands in has the property ``own``."""
+    found = own.copy()
+    for element in range(1, len(found)):
+        found[element] |= found[parents[element]]
+    return found
+
+
+def _prose(blocks: list[_Block]) -> np.ndarray:
+    """Characters of each block whose smoothed ratio is above the threshold, 0 for the others."""
+    lengths = np.array([len(block.text) for block in blocks], float)
+    ratios = smoothed_ratios(lengths, np.array([block.tags for block in blocks], float))
+    return lengths * (ratios >= THRESHOLD * np.average(ratios, weights=lengths))
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by an empty line; "" for null, empty and textless pages."""
     if not html:
@@ -133,29 +186,33 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.cut()
-    blocks = [b for b in page.blocks if not b[3]]
+    if not page.blocks:
+        return ""
+    parents, tags = page.parents, np.array(page.tags)
+
+    def held(blocks: list[_Block], values: np.ndarray) -> np.ndarray:
+        return _within(parents, np.bincount([block.element for block in blocks], values, len(parents)))
+
+    prose = held(page.blocks, _prose(page.blocks))
+    wrapper = (prose >= COVER * prose[0]) & (_within(parents, np.isin(tags, ["article", "main", "h1"])) > 0)
+    around = _inherited(parents, np.array(page.marked) & ~wrapper)
+    blocks = [block for block in page.blocks if not around[block.element]]
     if not blocks:
         return ""
-    lengths = np.array([len(text) for text, *_ in blocks], float)
-    ratios = smoothed_ratios(lengths, np.array([tags for _, tags, *_ in blocks], float))
-    content = ratios >= THRESHOLD * np.average(ratios, weights=lengths)
-    held = np.zeros(len(page.parents))
-    np.add.at(held, [element for *_, element, _ in blocks], lengths * content)
-    for element in range(len(held) - 1, 0, -1):  # elements come after those they stand in
-        held[page.parents[element]] += held[element]
-    region = int(np.flatnonzero(held >= COVER * held[0])[-1])
-    above = region
-    while above and page.tags[above] not in ("article", "main"):
-        above = page.parents[above]
-    region = above or region
-    inside = np.zeros(len(held), bool)
-    inside[region] = True
-    for element in range(region + 1, len(held)):
-        inside[element] = inside[page.parents[element]]
-    chosen = inside[[element for *_, element, _ in blocks]]
-    if not above:
-        chosen |= content | np.array([page.tags[element] in HEADINGS for *_, element, _ in blocks])
-    return "\n\n".join(block[0] for block, keep in zip(blocks, chosen, strict=True) if keep)
+    content = _prose(blocks)
+    prose, several = held(blocks, content), held(blocks, np.ones(len(blocks))) > 1
+    several[0] = True
+    region = int(np.flatnonzero((prose >= COVER * prose[0]) & several)[-1])
+    article = region
+    while article and tags[article] not in ("article", "main"):
+        article = parents[article]
+    inside = _inherited(parents, np.arange(len(parents)) == (article or region))
+    return "\n\n".join(
+        block.text
+        for block, dense in zip(blocks, content > 0, strict=True)
+        if (dense or not block.link)
+        and (inside[block.element] or not article and (dense or tags[block.element] in HEADINGS))
+    )
 
 
 def extract(html: Column) -> Column:
