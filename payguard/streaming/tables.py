@@ -231,7 +231,7 @@ def model_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     txns = parsed_with_arrival(messages.read_messages(spark, root))
     risk = model.category_risk(txns, read_table(spark, root, "fraud_labels"))
     hist = hourly_state.hourly_state_history(parsed_with_arrival(jobs.message_stream_from_tables(spark, root)))
-    features = model.features_of(hist, risk)
+    features = model.features_of(hist, risk, keep=("late",))
     columns = ("transaction_id", "event_time", "model_version", "fraud_score")
     scored = model.score(features, fitted).withColumn("model_version", F.lit(version)).select(*columns, "late")
     writer = (

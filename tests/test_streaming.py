@@ -210,6 +210,16 @@ def test_quiet_accounts_expire(spark):
     assert _hourly(spark, parts, arrivals, quiet_ms=1)["G0003"].hist_count == 0
 
 
+def test_model_stream_scores_every_parsed_row(spark, small):
+    scored = tables.model_stream_scoring(spark, small)
+    assert scored.columns == ["transaction_id", "event_time", "model_version", "fraud_score"]
+    parsed = messages.parsed_transactions(messages.read_messages(spark, small))
+    assert same_rows(scored.select("transaction_id"), parsed.select("transaction_id"))
+    assert scored.select("model_version").distinct().count() == 1
+    timed = scored.filter(F.col("event_time").isNotNull() & F.col("fraud_score").isNotNull())
+    assert timed.filter(~F.col("fraud_score").between(0, 1)).count() == 0 < timed.count()
+
+
 def test_stream_publish_matches_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     landing = os.path.join(folder, "landing")
