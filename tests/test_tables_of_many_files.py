@@ -18,6 +18,7 @@ def split(spark, small):
 
 STREAMS = [
     "alerts_stream",
+    "cdc_apply_stream",
 ]
 
 
