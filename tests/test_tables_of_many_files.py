@@ -19,6 +19,7 @@ def split(spark, small):
 STREAMS = [
     "alerts_stream",
     "cdc_apply_stream",
+    "bronze_ingest_stream",
 ]
 
 
