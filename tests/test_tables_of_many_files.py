@@ -20,6 +20,7 @@ STREAMS = [
     "alerts_stream",
     "cdc_apply_stream",
     "bronze_ingest_stream",
+    "console_preview",
 ]
 
 
