@@ -21,6 +21,7 @@ STREAMS = [
     "cdc_apply_stream",
     "bronze_ingest_stream",
     "console_preview",
+    "detection_latency_stream",
 ]
 
 
