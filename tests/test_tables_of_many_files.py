@@ -23,6 +23,7 @@ STREAMS = [
     "console_preview",
     "detection_latency_stream",
     "fraud_detection_stream",
+    "merchant_lookup_stream",
 ]
 
 
