@@ -24,6 +24,7 @@ STREAMS = [
     "detection_latency_stream",
     "fraud_detection_stream",
     "merchant_lookup_stream",
+    "microbatch_append",
 ]
 
 
