@@ -26,6 +26,7 @@ STREAMS = [
     "merchant_lookup_stream",
     "microbatch_append",
     "stateful_rules_stream",
+    "stream_dedup",
 ]
 
 
