@@ -27,6 +27,7 @@ STREAMS = [
     "microbatch_append",
     "stateful_rules_stream",
     "stream_dedup",
+    "model_stream_scoring",
 ]
 
 
