@@ -148,7 +148,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
     asked = usable(queries).groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list("id").alias("id"), F.collect_list("vector").alias("vector")
     )
-    pairs = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
+    # Every block goes to every shard: few queries look small enough to broadcast, but their copies outgrow the driver.
+    copies = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).hint("merge")
+    pairs = copies.join(graphs, "shard")
     found = pairs.groupBy("shard", "block").applyInPandas(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -243,3 +243,11 @@ def test_nearest_vectors_against_all_pairs(spark):
         assert [r for r, _ in own] == [1, 2, 3, 4, 5]
         hits += len({i for _, i in own} & set(best.tolist()))
     assert hits >= 0.9 * 80
+
+
+def test_nearest_vectors_sends_no_queries_through_the_driver(spark):
+    vectors = np.random.default_rng(5).normal(size=(60, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.where("vec_id % 20 = 0"))
+    assert len(found.collect()) == 15
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
