@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payguard.llm.tables import stored
-from payguard.llm.words import SLICE, gathered, slices, split
+from payguard.llm.words import gathered, slices, split
 
 #: Latent states, words with a class of their own, words in a window, passes over the corpus.
 STATES, FREQUENT, WINDOW, PASSES = 6, 20_000, 64, 4
@@ -63,14 +63,21 @@ class Vocabulary:
         return (seen + (added * share)[:, None]) / (class_seen[classes] + added[:, None])
 
 
-def _tokens(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """``(first row, hashes, last bytes, tokens per row)`` with the end token after every row."""
-    for row, _, data, offsets in slices(texts, size):
+    for row, _, data, offsets in slices(texts):
         words = split(data, offsets)
         places = words.first[1:]
         yield row, np.insert(words.hash, places, END), np.insert(words.data[words.end - 1], places, 0), np.diff(words.first) + 1
 
 
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The same for runs of rows of about ``BLOCK`` bytes, split slice by slice to save memory."""
+    for row, to, _, _ in slices(texts, BLOCK):
+        hashes, last, counts = zip(*[found[1:] for found in _tokens(texts.slice(row, to - row))], strict=True)
+        yield row, np.concatenate(hashes), np.concatenate(last), np.concatenate(counts)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, last, n`` for every distinct token of the column ``text``; a word is its hash."""
 
@@ -245,7 +252,7 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, hashes, last, n in _tokens(batch["text"], BLOCK):
+            for row, hashes, last, n in _blocks(batch["text"]):
                 classes = words.classes(hashes, last)
                 seldom = classes < 256
                 rare, first, place = np.unique(hashes[seldom], return_index=True, return_inverse=True)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -228,6 +229,17 @@ def test_rare_words_have_chances_of_their_own_in_each_state(spark):
     assert rows[0].base_score == pytest.approx(rows[1].base_score) and rows[0].score > rows[1].score + 0.1
 
 
+def test_blocks_of_texts_are_split_in_little_memory():
+    texts = pa.array([f"word{i} " * 5000 for i in range(130)])
+    tracemalloc.start()
+    blocks = list(markov._blocks(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [row for row, *_ in blocks] == [0, blocks[0][3].size]
+    assert all((counts == 5001).all() and len(hashes) == len(last) == counts.sum() for _, hashes, last, counts in blocks)
+    assert peak < 100e6
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     vectors = np.random.default_rng(4).normal(size=(800, 16))
     vectors[100:140] = vectors[0]
