@@ -58,6 +58,16 @@ def test_stream_restart_equals_batch(spark, chained):
     assert batch_alerts.exceptAll(alerts.drop("processed_at")).count() == 0
 
 
+def test_console_takes_no_more_rows_than_it_shows(spark, capsys):
+    landing, checkpoint = (os.path.join(tempfile.mkdtemp(prefix="run-"), name) for name in ("landing", "checkpoint"))
+    _landing_rows(spark, _rows(30, 0), 0).write.parquet(landing)
+    scored = jobs.scored_stream(messages.read_message_stream(spark, StreamConfig(), folder=landing))
+    console = jobs.start_console(scored, checkpoint, jobs.Trigger(available_now=True))
+    console.awaitTermination()
+    assert console.exception() is None and console.lastProgress["sink"]["numOutputRows"] <= 10
+    assert sum(line.startswith("|A0") for line in capsys.readouterr().out.splitlines()) == 10
+
+
 @pytest.fixture(params=["per_account", "per_hour"])
 def history_stream(request, spark):
     """Both stream forms of the history rules; the per-hour one needs settings of its own."""
