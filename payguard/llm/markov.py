@@ -29,6 +29,8 @@ from payguard.llm.words import gathered, slices, split
 STATES, FREQUENT, WINDOW, PASSES = 6, 20_000, 64, 4
 #: Bytes of text that look up their rare words together.
 BLOCK = 1 << 22
+#: Tokens that are scored together, unless one text has more.
+TOGETHER = 1 << 17
 #: Counts by state travel as whole numbers of this part of a token.
 PARTS = 1000
 #: The token after the last word.
@@ -78,6 +80,16 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         yield row, np.concatenate(hashes), np.concatenate(last), np.concatenate(counts)
 
 
+def _runs(counts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """``(from row, to row, from token, to token)`` for runs of rows of up to ``TOGETHER`` tokens, or of one row."""
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    row = 0
+    while row < len(counts):
+        to = max(row + 1, int(np.searchsorted(ends, ends[row] + TOGETHER, "right")) - 1)
+        yield row, to, int(ends[row]), int(ends[to])
+        row = to
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, last, n`` for every distinct token of the column ``text``; a word is its hash."""
 
@@ -268,27 +280,33 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
                     names=["ids", "sizes", "codes", "kinds", "rare"],
                 )
 
+    def likelihoods(n: np.ndarray, codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Known tokens, base score and score of texts with ``n`` tokens each."""
+        rare = codes < len(kinds)
+        classes = codes - len(kinds) + 256
+        classes[rare] = kinds[codes[rare]]
+        within, times = np.ones((len(classes), states)), words.counts[np.maximum(0, classes - 256)]
+        within[rare] = words.within(classes[rare], counts[codes[rare]], class_seen)
+        times[rare] = np.rint(counts.sum(axis=1))[codes[rare]]
+        of = np.repeat(np.arange(len(n)), n)
+        known, counted = (np.bincount(of, x, minlength=len(n)) for x in (times > 0, np.log10(times + 1.0)))
+        return known.astype(np.int64), counted - n * every, model.log10(classes, n, within)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sizes, codes, kinds, found in zip(*[batch[c] for c in ("ids", "sizes", "codes", "kinds", "found")], strict=True):
                 n, kinds = np.frombuffer(sizes.as_py(), np.int64), np.frombuffer(kinds.as_py(), np.uint8)
-                codes = np.ascontiguousarray(np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
                 counts = np.zeros((len(kinds), states))
                 if found.is_valid:
                     at, *columns = found.values.flatten()
                     counts[at.to_numpy()] = np.stack([c.to_numpy() for c in columns], axis=1) / PARTS
-                rare = codes < len(kinds)
-                classes = codes - len(kinds) + 256
-                classes[rare] = kinds[codes[rare]]
-                within, times = np.ones((len(classes), states)), words.counts[np.maximum(0, classes - 256)]
-                within[rare] = words.within(classes[rare], counts[codes[rare]], class_seen)
-                times[rare] = np.rint(counts.sum(axis=1))[codes[rare]]
-                of = np.repeat(np.arange(len(n)), n)
-                known, counted = (np.bincount(of, x, minlength=len(n)) for x in (times > 0, np.log10(times + 1.0)))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.values, pa.array(n), pa.array(known.astype(np.int64)), pa.array(np.full(len(n), words.tokens)), pa.array(counted - n * every), pa.array(model.log10(classes, n, within))],
-                    names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+                codes = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1)
+                for row, to, first, end in _runs(n):
+                    known, base, scores = likelihoods(n[row:to], np.ascontiguousarray(codes[:, first:end].T).view("<u4").ravel().astype(np.int64), kinds, counts)
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.values.slice(row, to - row), pa.array(n[row:to]), pa.array(known), pa.array(np.full(to - row, words.tokens)), pa.array(base), pa.array(scores)],
+                        names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                    )
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

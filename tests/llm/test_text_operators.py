@@ -240,6 +240,19 @@ def test_blocks_of_texts_are_split_in_little_memory():
     assert peak < 100e6
 
 
+def test_long_blocks_are_scored_in_runs_of_whole_texts(spark):
+    assert list(markov._runs(np.array([5, markov.TOGETHER, 2, 3, markov.TOGETHER + 1]))) == [
+        (0, 1, 0, 5), (1, 2, 5, markov.TOGETHER + 5), (2, 4, markov.TOGETHER + 5, markov.TOGETHER + 10), (4, 5, markov.TOGETHER + 10, 2 * markov.TOGETHER + 11),
+    ]
+    texts = ["a bb ccc " * 2000, "one two three four " * 1500] * 20
+    docs = documents(spark, texts).coalesce(1)
+    rows = markov.score(docs, docs).collect()
+    assert sorted(r.id for r in rows) == list(range(40)) and all(r.n_tokens == 6001 == r.n_known for r in rows)
+    for k in range(2):
+        assert len({round(r.score, 6) for r in rows if r.id % 2 == k}) == 1
+    assert len({round(r.score, 6) for r in rows}) == 2
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     vectors = np.random.default_rng(4).normal(size=(800, 16))
     vectors[100:140] = vectors[0]
