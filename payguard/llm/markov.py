@@ -90,6 +90,48 @@ def _runs(counts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         row = to
 
 
+@dataclass(frozen=True)
+class TokenCodes:
+    """Tokens of a block of texts as few bytes; blocks are stored and shuffled once each.
+
+    A frequent word is its rank from 1 on, so most codes are small. A rare word is numbered
+    within the block by its first token, which is 0 for that reason; later ones have the number.
+    """
+
+    by_rank: np.ndarray  # the frequent words' places in the vocabulary, most frequent first
+
+    @staticmethod
+    def of(words: Vocabulary) -> TokenCodes:
+        return TokenCodes(np.argsort(-words.counts, kind="stable"))
+
+    def pack(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The packed tokens, and the classes and hashes of the block's rare words."""
+        rank = np.empty(len(self.by_rank), np.uint32)
+        rank[self.by_rank] = np.arange(1, len(rank) + 1)
+        seldom = np.flatnonzero(classes < 256)
+        rare, first, place = np.unique(hashes[seldom], return_index=True, return_inverse=True)
+        order = np.argsort(first)
+        number = np.empty(len(order), np.uint32)
+        number[order] = np.arange(len(rank) + 1, len(rank) + 1 + len(order))
+        codes = rank[np.maximum(0, classes - 256)].astype("<u4")
+        codes[seldom] = number[place]
+        first = seldom[first[order]]
+        codes[first] = 0
+        # byte by byte, so the high bytes, which are mostly zero, take no room
+        return pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True), classes[first].astype(np.uint8), rare[order]
+
+    def unpack(self, packed: bytes, tokens: int) -> np.ndarray:
+        """Per token the place of a frequent word in the vocabulary, or -1 minus the number of a rare word."""
+        codes = np.frombuffer(pa.decompress(packed, 4 * tokens, "zstd"), np.uint8).reshape(4, -1)
+        codes = np.ascontiguousarray(codes.T).view("<u4").ravel().astype(np.int32)
+        new = codes == 0
+        codes[new] = np.arange(len(self.by_rank) + 1, len(self.by_rank) + 1 + np.count_nonzero(new))
+        often = codes <= len(self.by_rank)
+        codes[~often] = len(self.by_rank) - codes[~often]
+        codes[often] = self.by_rank[codes[often] - 1]
+        return codes
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, last, n`` for every distinct token of the column ``text``; a word is its hash."""
 
@@ -260,21 +302,16 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     """
     words = vocabulary(stored(count_words(training), "word-counts"))
     model, class_seen, seen = fit(training, words)
-    every, states = np.log10(words.tokens + words.words + 1), len(model.first)
+    every, states, tokens = np.log10(words.tokens + words.words + 1), len(model.first), TokenCodes.of(words)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, last, n in _blocks(batch["text"]):
-                classes = words.classes(hashes, last)
-                seldom = classes < 256
-                rare, first, place = np.unique(hashes[seldom], return_index=True, return_inverse=True)
-                codes = (classes - 256 + len(rare)).astype("<u4")
-                codes[seldom] = place
+                codes, kinds, rare = tokens.pack(hashes, words.classes(hashes, last))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), batch["id"].slice(row, len(n))),
-                        # byte by byte, so the high bytes, which are mostly zero, take no room
-                        *[pa.array([x], pa.binary()) for x in (n.astype(np.int64).tobytes(), codes.view(np.uint8).reshape(-1, 4).T.tobytes(), classes[seldom][first].astype(np.uint8).tobytes())],
+                        *[pa.array([x], pa.binary()) for x in (n.astype(np.int64).tobytes(), codes, kinds.tobytes())],
                         pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), pa.array(rare.view(np.int64))),
                     ],
                     names=["ids", "sizes", "codes", "kinds", "rare"],
@@ -282,12 +319,12 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
 
     def likelihoods(n: np.ndarray, codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Known tokens, base score and score of texts with ``n`` tokens each."""
-        rare = codes < len(kinds)
-        classes = codes - len(kinds) + 256
-        classes[rare] = kinds[codes[rare]]
+        rare = codes < 0
+        number, classes = -1 - codes[rare], codes + 256
+        classes[rare] = kinds[number]
         within, times = np.ones((len(classes), states)), words.counts[np.maximum(0, classes - 256)]
-        within[rare] = words.within(classes[rare], counts[codes[rare]], class_seen)
-        times[rare] = np.rint(counts.sum(axis=1))[codes[rare]]
+        within[rare] = words.within(classes[rare], counts[number], class_seen)
+        times[rare] = np.rint(counts.sum(axis=1))[number]
         of = np.repeat(np.arange(len(n)), n)
         known, counted = (np.bincount(of, x, minlength=len(n)) for x in (times > 0, np.log10(times + 1.0)))
         return known.astype(np.int64), counted - n * every, model.log10(classes, n, within)
@@ -300,9 +337,9 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
                 if found.is_valid:
                     at, *columns = found.values.flatten()
                     counts[at.to_numpy()] = np.stack([c.to_numpy() for c in columns], axis=1) / PARTS
-                codes = np.frombuffer(codes.as_py(), np.uint8).reshape(4, -1)
+                codes = tokens.unpack(codes.as_py(), int(n.sum()))
                 for row, to, first, end in _runs(n):
-                    known, base, scores = likelihoods(n[row:to], np.ascontiguousarray(codes[:, first:end].T).view("<u4").ravel().astype(np.int64), kinds, counts)
+                    known, base, scores = likelihoods(n[row:to], codes[first:end], kinds, counts)
                     yield pa.RecordBatch.from_arrays(
                         [ids.values.slice(row, to - row), pa.array(n[row:to]), pa.array(known), pa.array(np.full(to - row, words.tokens)), pa.array(base), pa.array(scores)],
                         names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],

@@ -240,6 +240,25 @@ def test_blocks_of_texts_are_split_in_little_memory():
     assert peak < 100e6
 
 
+def test_tokens_of_a_block_take_few_bytes():
+    draw = np.random.default_rng(3)
+    hashes = np.where(draw.random(200_000) < 0.8, draw.zipf(1.3, 200_000) % 5000, draw.integers(5000, 60_000, 200_000)).astype(np.uint64)
+    counts = np.bincount(hashes[hashes < 5000].astype(int), minlength=5000)
+    order = draw.permutation(5000)  # places in the vocabulary say nothing of frequency
+    places = np.concatenate([order, np.zeros(55_000, int)])
+    classes = np.where(hashes < 5000, 256 + places[hashes.astype(int)], hashes.astype(int) % 256)
+    codes = markov.TokenCodes(np.argsort(-counts[np.argsort(order)], kind="stable"))
+    packed, kinds, rare = codes.pack(hashes, classes)
+    found = codes.unpack(packed, len(hashes))
+    seldom = classes < 256
+    assert (found[~seldom] == classes[~seldom] - 256).all()
+    assert (rare[-1 - found[seldom]] == hashes[seldom]).all() and (kinds[-1 - found[seldom]] == classes[seldom]).all()
+    assert len(set(rare.tolist())) == len(rare)
+    _, plain = np.unique(hashes, return_inverse=True)
+    assert len(packed) < 0.75 * len(pa.compress(plain.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "lz4", asbytes=True))
+    assert codes.unpack(codes.pack(hashes[:0], classes[:0])[0], 0).size == 0
+
+
 def test_long_blocks_are_scored_in_runs_of_whole_texts(spark):
     assert list(markov._runs(np.array([5, markov.TOGETHER, 2, 3, markov.TOGETHER + 1]))) == [
         (0, 1, 0, 5), (1, 2, 5, markov.TOGETHER + 5), (2, 4, markov.TOGETHER + 5, markov.TOGETHER + 10), (4, 5, markov.TOGETHER + 10, 2 * markov.TOGETHER + 11),
