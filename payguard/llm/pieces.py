@@ -7,12 +7,14 @@ text, and bytes that no piece covers become byte pieces. So decoding gives back
 every text exactly.
 
 No piece goes on past a space, so the best path of a text is made of the best
-paths of its words. The distinct words of a batch are encoded together, step by
-step in numpy, and each worker remembers those it has seen.
+paths of its words. Distinct words are encoded together, step by step in numpy, and
+each worker remembers those it has seen. Texts are read and returned in slices, and
+new words encoded in blocks, so working memory follows the longest text, not the batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +30,8 @@ MARKER = "▁".encode()
 BYTE_SCORE = -30.0
 #: Words that a worker remembers before it starts anew.
 REMEMBERED = 400_000
+#: Bytes of new words that are encoded together; one longer word is a block of its own.
+BLOCK = 1 << 16
 
 
 class PieceModel:
@@ -112,7 +116,7 @@ class PieceModel:
         begin, end, ids, score = (np.concatenate(x) for x in zip(*found, strict=True))
         step, of = end - first[begin], word[begin]
         begin, end = begin + of, end + of
-        order = np.argsort(step * (len(data) + len(offsets)) + end)
+        order = np.argsort(step * (len(data) + len(offsets)) + end, kind="stable")
         begin, end, ids, score, step = begin[order], end[order], ids[order], score[order], step[order]
         places = len(data) + len(offsets)
         total, back, chosen = np.zeros(places), np.zeros(places, np.int64), np.zeros(places, np.int32)
@@ -124,7 +128,7 @@ class PieceModel:
             reached = total[begin[low:high]] + score[low:high]
             top = np.maximum.reduceat(reached, groups - low)
             winner = low + np.flatnonzero(reached == np.repeat(top, np.diff(groups, append=high)))
-            at = end[winner]  # of equal scores any is a best path; the last one written stays
+            at = end[winner]  # of equal scores the last one written stays, the one with the longest last piece
             total[end[groups]], back[at], chosen[at] = top, begin[winner], ids[winner]
         words = np.arange(len(offsets) - 1)
         at, home, path = offsets[1:] + words, offsets[:-1] + words, []
@@ -148,7 +152,9 @@ class PieceModel:
         if fresh.any():
             words = [MARKER + data[a:b].tobytes() for a, b in zip(start[some[fresh]].tolist(), end[some[fresh]].tolist(), strict=True)]
             offsets = np.concatenate([[0], np.cumsum([len(w) for w in words])])
-            ids, count = self._best_paths(np.frombuffer(b"".join(words), np.uint8), offsets)
+            joined = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(b"".join(words)))
+            paths = [self._best_paths(block, offsets) for _, _, block, offsets in slices(joined, BLOCK)]
+            ids, count = (np.concatenate(x) for x in zip(*paths, strict=True))
             self._slot = np.insert(self._slot, at[fresh], len(self._count) + np.arange(len(words)))
             self._known = np.insert(self._known, at[fresh], hashes[fresh])
             self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(count) - count])
@@ -157,20 +163,22 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Piece ids of every text; an empty text has none and null stays null."""
-        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for _, _, data, offsets in slices(texts):
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *self.encoded(texts)])
+
+    def encoded(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """What ``encode`` returns, in runs of rows whose texts have about ``words.SLICE`` bytes."""
+        for row, to, data, offsets in slices(texts):
             spaces = np.flatnonzero(data == 32)
             begins = offsets[:-1][np.diff(offsets) > 0]
             start = np.sort(np.concatenate([begins, spaces + 1]), kind="stable")
-            row = np.searchsorted(offsets, np.sort(np.concatenate([begins, spaces]), kind="stable"), "right") - 1
+            of = np.searchsorted(offsets, np.sort(np.concatenate([begins, spaces]), kind="stable"), "right") - 1
             stops = offsets[1:][np.diff(offsets) > 0]
             end = np.sort(np.concatenate([spaces, stops]), kind="stable")
             slots = self._slots(data, start, end) if len(start) else np.zeros(0, np.int64)
             count = self._count[slots]
-            ids.append(self._ids[gathered(self._start[slots], count)])
-            sizes.append(np.bincount(row, weights=count, minlength=len(offsets) - 1).astype(np.int64))
-        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
+            ids = self._ids[gathered(self._start[slots], count)]
+            after = np.cumsum(np.bincount(of, weights=count, minlength=to - row)).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(np.insert(after, 0, 0)), pa.array(ids), mask=texts.slice(row, to - row).is_null())
 
     def decode(self, pieces: pa.Array, rows: int = 500) -> pa.Array:
         """The texts that ``encode`` was given, ``rows`` at a time."""
@@ -204,8 +212,9 @@ def encode(text: Column, model: bytes) -> Column:
     """Piece ids of ``text``."""
 
     @F.arrow_udf("array<int>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        return _model(model).encode(texts)
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _model(model).encoded(texts)
 
     return pieces(text)
 
@@ -214,10 +223,13 @@ def encode_checked(text: Column, model: bytes) -> Column:
     """A struct of the piece ids of ``text`` and whether they decode to it."""
 
     @F.arrow_udf("struct<ids: array<int>, same: boolean>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids = _model(model).encode(texts)
-        same = pc.fill_null(pc.equal(_model(model).decode(ids), texts), True)
-        return pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            row = 0
+            for ids in _model(model).encoded(texts):
+                same = pc.fill_null(pc.equal(_model(model).decode(ids), texts.slice(row, len(ids))), True)
+                row += len(ids)
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "same"])
 
     return pieces(text)
 

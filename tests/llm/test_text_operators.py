@@ -187,6 +187,29 @@ def test_pieces_round_trip():
     assert model.decode(model.encode(texts.slice(2, 3))).equals(texts.slice(2, 3))
 
 
+def test_pieces_of_many_new_words_take_little_memory():
+    content = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    letters = np.random.default_rng(6).integers(97, 123, (80, 1500, 9), dtype=np.uint8)
+    letters[:, :, 8] = 32
+    texts = pa.array([text.tobytes().decode() for text in letters])
+    model = pieces.PieceModel(content)
+    model.encode(texts[:1])
+    tracemalloc.start()
+    sizes = [len(ids) for ids in model.encoded(texts)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == 80 and len(sizes) > 1
+    assert peak < 60e6
+
+
+def test_pieces_do_not_depend_on_the_batch():
+    content = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = pa.array([letter * n + " " + letter * (n + 7) for letter in "aelnorst" for n in range(2, 60)])
+    together = pieces.PieceModel(content).encode(texts)
+    alone = [pieces.PieceModel(content).encode(texts.slice(k, 58)) for k in range(0, len(texts), 58)]
+    assert together.equals(pa.concat_arrays(alone))
+
+
 @pytest.mark.parametrize("step", [np.random.default_rng(1).dirichlet(np.ones(3), 3), np.full((3, 3), 1 / 3)], ids=["any", "singular"])
 def test_forward_recursion_matches_plain_sum(step):
     random_ = np.random.default_rng(2)
